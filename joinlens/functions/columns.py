@@ -1,0 +1,18 @@
+"""Projection helpers: pick and rename columns in one ``select``."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def prefixed(df: DataFrame, prefix: str, cols: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:
+    """Select ``keep`` unchanged and ``cols`` renamed to ``prefix + col``."""
+    return df.select(*[F.col(k) for k in keep], *[F.col(c).alias(prefix + c) for c in cols])
+
+
+def renamed(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Select exactly the columns of ``mapping`` (output name -> input name), in its order."""
+    return df.select(*[F.col(src).alias(out) for out, src in mapping.items()])

@@ -1,0 +1,23 @@
+-- Qualifying ledger rows per source, pivoted into the payment and payment-failure buckets.
+SELECT source,
+    max(CASE WHEN type != 'payment_failure_refund' THEN id END) AS payment_id,
+    max(CASE WHEN type != 'payment_failure_refund' THEN available_on END) AS payment_available_on,
+    max(CASE WHEN type != 'payment_failure_refund' THEN created END) AS payment_created,
+    max(CASE WHEN type != 'payment_failure_refund' THEN description END) AS payment_description,
+    max(CASE WHEN type != 'payment_failure_refund' THEN source END) AS payment_source,
+    max(CASE WHEN type != 'payment_failure_refund' THEN fee END) AS payment_fee,
+    max(CASE WHEN type != 'payment_failure_refund' THEN net END) AS payment_net,
+    max(CASE WHEN type != 'payment_failure_refund' THEN status END) AS payment_status,
+    max(CASE WHEN type != 'payment_failure_refund' THEN reporting_category END) AS payment_reporting_category,
+    max(CASE WHEN type = 'payment_failure_refund' THEN id END) AS payment_failure_refunded_id,
+    max(CASE WHEN type = 'payment_failure_refund' THEN available_on END) AS payment_failure_refunded_available_on,
+    max(CASE WHEN type = 'payment_failure_refund' THEN created END) AS payment_failure_refunded_created,
+    max(CASE WHEN type = 'payment_failure_refund' THEN description END) AS payment_failure_refunded_description,
+    max(CASE WHEN type = 'payment_failure_refund' THEN source END) AS payment_failure_refunded_source,
+    max(CASE WHEN type = 'payment_failure_refund' THEN fee END) AS payment_failure_refunded_fee,
+    max(CASE WHEN type = 'payment_failure_refund' THEN net END) AS payment_failure_refunded_net,
+    max(CASE WHEN type = 'payment_failure_refund' THEN status END) AS payment_failure_refunded_status,
+    max(CASE WHEN type = 'payment_failure_refund' THEN reporting_category END) AS payment_failure_refunded_reporting_category
+FROM balance_transaction
+WHERE type != 'reserved_funds' AND created >= TIMESTAMPTZ '2024-09-01 00:00:00+00' AND source IS NOT NULL
+GROUP BY source

@@ -227,27 +227,23 @@ def window_straddle_pairs(spark: SparkSession, source: str, start=AUDIT_START, e
     return pairs(True, "charge").unionByName(pairs(False, "intent"))
 
 
-def approx_key_overlap(spark: SparkSession, source: str, start=AUDIT_START, end=AUDIT_END, rsd: float = 0.005) -> DataFrame:
+def approx_key_overlap(spark: SparkSession, source: str, start=AUDIT_START, end=AUDIT_END, lg_config_k: int = 16) -> DataFrame:
     """Estimated distinct intent ids among windowed charges, windowed intents, and shared by both.
 
-    Three HyperLogLog++ sketches in one aggregate over both key streams:
-    charge keys, intent keys, and their union; shared = charge + intent - union.
+    One HLL sketch per side (fixed memory, merged across tasks); the union of
+    the two sketches gives the shared count by inclusion-exclusion:
+    shared = charge + intent - union.
     """
-    c = windowed(spark, source, "charge", start, end).select(
-        F.col("payment_intent_id").alias("k"), F.lit(True).alias("is_charge")
-    )
-    p = windowed(spark, source, "payment_intent", start, end).select(
-        F.col("id").alias("k"), F.lit(False).alias("is_charge")
-    )
-    keys = c.unionByName(p).where(F.col("k").isNotNull())
-    est = keys.agg(
-        F.approx_count_distinct(F.when(F.col("is_charge"), F.col("k")), rsd).alias("charge_keys"),
-        F.approx_count_distinct(F.when(~F.col("is_charge"), F.col("k")), rsd).alias("intent_keys"),
-        F.approx_count_distinct("k", rsd).alias("_union"),
-    )
-    shared = F.greatest(F.lit(0), F.col("charge_keys") + F.col("intent_keys") - F.col("_union"))
-    return est.select(
-        F.col("charge_keys").cast("long"),
-        F.col("intent_keys").cast("long"),
-        F.least(shared, F.col("charge_keys"), F.col("intent_keys")).cast("long").alias("shared_keys"),
+    c = windowed(spark, source, "charge", start, end).where(F.col("payment_intent_id").isNotNull())
+    p = windowed(spark, source, "payment_intent", start, end).where(F.col("id").isNotNull())
+    cs = c.agg(F.hll_sketch_agg("payment_intent_id", lg_config_k).alias("sk"))
+    ps = p.agg(F.hll_sketch_agg("id", lg_config_k).alias("sk"))
+    charge_keys = F.hll_sketch_estimate(cs.select("sk").scalar())
+    intent_keys = F.hll_sketch_estimate(ps.select("sk").scalar())
+    union = F.hll_sketch_estimate(F.hll_union(cs.select("sk").scalar(), ps.select("sk").scalar()))
+    shared = F.greatest(F.lit(0), charge_keys + intent_keys - union)
+    return spark.range(1).select(
+        charge_keys.cast("long").alias("charge_keys"),
+        intent_keys.cast("long").alias("intent_keys"),
+        F.least(shared, charge_keys, intent_keys).cast("long").alias("shared_keys"),
     )

@@ -41,9 +41,21 @@ _DDL = {
 }
 
 
+_TYPES = {
+    "string": T.StringType(),
+    "bigint": T.LongType(),
+    "boolean": T.BooleanType(),
+    "timestamp": T.TimestampType(),
+}
+
+
 def schema_of(table: str) -> T.StructType:
-    """The declared ``StructType`` of a payment table."""
-    return T._parse_datatype_string(_DDL[table])
+    """The declared ``StructType`` of a payment table (every column nullable)."""
+    fields = []
+    for part in _DDL[table].split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 SCHEMAS: dict[str, T.StructType] = {name: schema_of(name) for name in PAYMENT_TABLES}

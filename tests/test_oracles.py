@@ -62,3 +62,44 @@ def test_matches_sql_on_regular_tables(spark, sf001, duck_sf001, package, name,
 def test_matches_sql_on_odd_tables(spark, odd, duck_odd, package, name, tol):
     df = _report(package, name)(spark, odd)
     assert_same_rows(df, duck_odd, sql_text(package, name), tol=tol)
+
+
+MORE_CASES = [
+    ("joinlens.plans.replica", "replica_current_state_payment_intent", 0),
+    ("joinlens.plans.replica", "replica_current_state_charge", 0),
+    ("joinlens.plans.replica", "replica_current_state_balance_transaction", 0),
+    ("joinlens.plans.replica", "replica_current_state_refund", 0),
+    ("joinlens.plans.replica", "replica_current_state_dispute", 0),
+    ("joinlens.plans.replica", "charge_snapshot_as_of", 0),
+    ("joinlens.plans.replica", "duplicate_ids_report", 0),
+    ("joinlens.plans.replica", "key_uniqueness_report", 0),
+    ("joinlens.plans.replica", "null_profile", 1e-12),
+    ("joinlens.plans.replica", "late_arrival_report", 0),
+    ("joinlens.plans.reports", "charge_refund_dispute_totals", 0),
+    ("joinlens.plans.reports", "charge_ledger_reconciliation", 0),
+    ("joinlens.plans.reports", "failure_message_counts", 0),
+    ("joinlens.plans.reports", "dispute_evidence_due", 0),
+    ("joinlens.plans.reports", "intent_attempt_outcomes", 0),
+    ("joinlens.plans.reports", "payment_method_type_mix", 0),
+    ("joinlens.plans.reports", "daily_charge_outcomes", 0),
+    ("joinlens.plans.reports", "ledger_daily_totals", 0),
+    ("joinlens.plans.reports", "customer_payment_summary", 0),
+    ("joinlens.plans.reports", "refunded_and_disputed_charges", 0),
+    ("joinlens.plans.reports", "charge_intent_consistency", 0),
+    ("joinlens.plans.reports", "available_balance_by_day", 0),
+    ("joinlens.plans.reports", "ledger_root_resolution", 0),
+    ("joinlens.plans.reports", "possible_double_charges", 0),
+    ("joinlens.plans.reports", "orphan_references", 0),
+]
+
+
+@pytest.mark.parametrize("package,name,tol", MORE_CASES, ids=[c[1] for c in MORE_CASES])
+def test_current_state_reports_match_sql(spark, sf001, duck_sf001, package, name, tol):
+    df = _report(package, name)(spark, sf001)
+    assert_same_rows(df, duck_sf001, sql_text(package, name), tol=tol)
+
+
+@pytest.mark.parametrize("package,name,tol", MORE_CASES, ids=[c[1] for c in MORE_CASES])
+def test_current_state_reports_match_sql_on_odd_tables(spark, odd, duck_odd, package, name, tol):
+    df = _report(package, name)(spark, odd)
+    assert_same_rows(df, duck_odd, sql_text(package, name), tol=tol)

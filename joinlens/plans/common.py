@@ -17,15 +17,23 @@ OVERVIEW_START = "2024-09-01"
 OUTPUT_DIR_CONF = "joinlens.output.dir"
 
 
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder the cluster names: ``spark.checkpoint.dir``, else the context's."""
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        return named
+    return spark.sparkContext.getCheckpointDir()
+
+
 def output_root(spark: SparkSession) -> str:
-    """Folder for job outputs: ``joinlens.output.dir``, else a folder under ``spark.checkpoint.dir``.
+    """Folder for job outputs: ``joinlens.output.dir``, else a folder under the checkpoint folder.
 
     Both name shared storage that every executor can reach.
     """
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     if explicit:
         return explicit
-    checkpoint = spark.conf.get("spark.checkpoint.dir", None)
+    checkpoint = checkpoint_root(spark)
     if not checkpoint:
         raise RuntimeError(
             f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a shared folder for job outputs"
@@ -38,10 +46,12 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 
 
 def checkpoint_path(spark: SparkSession, *parts: str) -> str:
-    """Streaming checkpoint folder for a job, under ``spark.checkpoint.dir`` when set."""
-    checkpoint = spark.conf.get("spark.checkpoint.dir", None)
-    base = checkpoint if checkpoint else os.path.join(output_root(spark), "_checkpoints")
-    return os.path.join(base, "joinlens-streams", *parts)
+    """Streaming checkpoint folder for a job.
+
+    It lives beside the job's output tables, so the record of processed input
+    and the state written from it can never belong to different runs.
+    """
+    return os.path.join(output_root(spark), "_checkpoints", *parts)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -34,9 +34,8 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    named = session.conf.get("spark.checkpoint.dir", None)
+    session.sparkContext.setCheckpointDir(named or os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 

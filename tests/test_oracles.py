@@ -103,3 +103,17 @@ def test_current_state_reports_match_sql(spark, sf001, duck_sf001, package, name
 def test_current_state_reports_match_sql_on_odd_tables(spark, odd, duck_odd, package, name, tol):
     df = _report(package, name)(spark, odd)
     assert_same_rows(df, duck_odd, sql_text(package, name), tol=tol)
+
+
+def test_ingest_counts_match_sql(spark, sf001, duck_sf001):
+    from joinlens.sources.ingest import ingest_replica_tables
+
+    df = ingest_replica_tables(spark, sf001)
+    assert_same_rows(df, duck_sf001, sql_text("joinlens.sources", "ingest_replica_tables"))
+
+
+def test_ingest_counts_match_sql_on_odd_tables(spark, odd, duck_odd):
+    from joinlens.sources.ingest import ingest_replica_tables
+
+    df = ingest_replica_tables(spark, odd)
+    assert_same_rows(df, duck_odd, sql_text("joinlens.sources", "ingest_replica_tables"))

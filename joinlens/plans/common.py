@@ -25,6 +25,22 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared checkpoint folder, or ``df`` itself when the session names none.
+
+    A reliable checkpoint cuts the lineage and survives lost executors; without
+    a shared folder the plan is simply recomputed from its sources when needed.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named:
+            return df
+        context.setCheckpointDir(named)
+    return df.checkpoint()
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder for job outputs: ``joinlens.output.dir``, else a folder under the checkpoint folder.
 

@@ -9,6 +9,7 @@ from joinlens.operators.audit import (
     replicate_rows,
 )
 from joinlens.operators.fanout import fanout_details, fanout_histogram
+from joinlens.operators.holdout import holdout_cutoff, with_holdout
 from joinlens.operators.latest import current_state, join_latest, latest_per_key, snapshot_as_of
 from joinlens.operators.reshape import (
     collapse_max,
@@ -26,6 +27,7 @@ __all__ = [
     "current_state",
     "fanout_details",
     "fanout_histogram",
+    "holdout_cutoff",
     "join_audit",
     "join_audit_by",
     "join_cardinality",
@@ -38,4 +40,5 @@ __all__ = [
     "replicate_rows",
     "snapshot_as_of",
     "unnest_details",
+    "with_holdout",
 ]

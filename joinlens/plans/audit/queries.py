@@ -24,6 +24,7 @@ AUDITED_PAIRS = {
     "dispute_charge": ("dispute", "charge_id", "disputes", "charge", "id", "charges"),
     "ledger_charge": ("balance_transaction", "source", "ledger", "charge", "id", "charges"),
     "charge_ledger_id": ("charge", "balance_transaction_id", "charges", "balance_transaction", "id", "ledger"),
+    "refund_intent": ("refund", "payment_intent_id", "refunds", "payment_intent", "id", "pi"),
 }
 
 # Declared relationships between the replica tables: (left table, left key, right table, right key).
@@ -75,6 +76,11 @@ def join_audit_charge_ledger_id(
     return audit_pair(spark, source, "charge_ledger_id", start, end)
 
 
+def join_audit_refund_intent(spark: SparkSession, source: str, start=AUDIT_START, end=AUDIT_END) -> DataFrame:
+    """How windowed refunds match windowed payment intents through the refund's own intent reference (one row)."""
+    return audit_pair(spark, source, "refund_intent", start, end)
+
+
 def _month_label(ts) -> F.Column:
     d = utc_date(ts)
     return F.format_string("%04d-%02d", F.year(d), F.month(d))

@@ -254,6 +254,34 @@ def charge_intent_consistency(spark: SparkSession, source: str) -> DataFrame:
     return flagged.where(F.col("amount_differs") | F.col("currency_differs") | F.col("customer_differs"))
 
 
+def refund_intent_mismatches(spark: SparkSession, source: str) -> DataFrame:
+    """Refunds whose own intent reference disagrees with their charge's (both current versions).
+
+    ``mismatch`` is ``different`` (both set, not equal), ``missing_on_refund`` or
+    ``missing_on_charge``.  Refunds of charges absent from the replica are left
+    to ``orphan_references``.
+    """
+    refunds = current(spark, source, "refund", ["charge_id", "payment_intent_id"])
+    charges = current(spark, source, "charge", ["payment_intent_id"]).select(
+        F.col("id").alias("_charge"), F.col("payment_intent_id").alias("charge_intent_id")
+    )
+    pairs = refunds.join(charges, refunds["charge_id"] == charges["_charge"], "inner")
+    refund_intent = F.col("payment_intent_id")
+    charge_intent = F.col("charge_intent_id")
+    mismatch = (
+        F.when(refund_intent.isNull() & charge_intent.isNotNull(), F.lit("missing_on_refund"))
+        .when(refund_intent.isNotNull() & charge_intent.isNull(), F.lit("missing_on_charge"))
+        .when(refund_intent != charge_intent, F.lit("different"))
+    )
+    return pairs.select(
+        F.col("id").alias("refund_id"),
+        "charge_id",
+        refund_intent.alias("refund_intent_id"),
+        "charge_intent_id",
+        mismatch.alias("mismatch"),
+    ).where(F.col("mismatch").isNotNull())
+
+
 def available_balance_by_day(spark: SparkSession, source: str) -> DataFrame:
     """Per currency and UTC day of availability: net becoming available and the running total.
 

@@ -19,6 +19,7 @@ from tests.oracle import assert_same_rows
 CASES = [
     ("joinlens.plans.audit", "join_audit", 0.0100001),
     ("joinlens.plans.audit", "join_audit_refund_charge", 0.0100001),
+    ("joinlens.plans.audit", "join_audit_refund_intent", 0.0100001),
     ("joinlens.plans.audit", "join_audit_dispute_charge", 0.0100001),
     ("joinlens.plans.audit", "join_audit_ledger_charge", 0.0100001),
     ("joinlens.plans.audit", "join_audit_charge_ledger_id", 0.0100001),
@@ -86,6 +87,7 @@ MORE_CASES = [
     ("joinlens.plans.reports", "customer_payment_summary", 0),
     ("joinlens.plans.reports", "refunded_and_disputed_charges", 0),
     ("joinlens.plans.reports", "charge_intent_consistency", 0),
+    ("joinlens.plans.reports", "refund_intent_mismatches", 0),
     ("joinlens.plans.reports", "available_balance_by_day", 0),
     ("joinlens.plans.reports", "ledger_root_resolution", 0),
     ("joinlens.plans.reports", "possible_double_charges", 0),

@@ -44,7 +44,10 @@ ABS_TOLERANCE = 2.0
 REL_TOLERANCE = 0.01
 # Scale turning a median absolute deviation into a normal standard deviation.
 MAD_TO_SIGMA = 1.4826
-PERCENTILE_ACCURACY = 10000
+# Rank error 1/1000: the first estimate only needs to separate inliers, and the
+# least-squares refit sets the schedule; a coarser sketch keeps each group's
+# aggregation buffer small when a task sees thousands of bands.
+PERCENTILE_ACCURACY = 1000
 
 GROUP = ("type", "currency")
 

@@ -203,23 +203,56 @@ def failure_rate_sliding_stream(spark: SparkSession, source: str, max_files_per_
 # --- retry sessions ----------------------------------------------------------------
 
 
+_HOUR_MICROS = 3_600_000_000
+
+
 def retry_sessions(charges: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Group each intent's charges into sessions split by more than ``gap_minutes`` of quiet."""
-    kept = charges.where(F.col("payment_intent_id").isNotNull())
-    order = Window.partitionBy("payment_intent_id").orderBy("created", "id")
-    t = F.unix_micros("created")
-    gap = t - F.lag(t).over(order)
-    starts = kept.withColumn(
-        "_new", F.when(gap.isNull() | (gap > F.lit(gap_minutes * 60_000_000)), 1).otherwise(0)
+    """Group each intent's charges into sessions split by more than ``gap_minutes`` of quiet.
+
+    A window over a whole intent would sort a hot intent's charges in one task,
+    so the work is split by hour.  Windows over ``(intent, hour)`` give each
+    charge the gap to the charge before it and the latest session start so far
+    in its hour; the first charge of an hour takes its predecessor from the
+    previous active hour, and charges before the hour's first start take their
+    session from earlier hours.  Both carries come from a per-intent window over
+    one summary row per active hour, whose size is bounded by the span of time
+    and not by the number of charges.  A session is named by its start time: a
+    start is always the first charge of its ``created`` tie, so session starts
+    are distinct within an intent.
+    """
+    kept = charges.where(F.col("payment_intent_id").isNotNull()).select(
+        "payment_intent_id", "id", "created", "status", F.unix_micros("created").alias("_t")
+    )
+    keyed = kept.withColumn("_hour", F.floor(F.col("_t") / F.lit(_HOUR_MICROS)))
+    by_hour = Window.partitionBy("payment_intent_id", "_hour").orderBy("_t", "id")
+    by_intent = Window.partitionBy("payment_intent_id").orderBy("_hour")
+    earlier_hours = by_intent.rowsBetween(Window.unboundedPreceding, -1)
+
+    last_of_hour = keyed.groupBy("payment_intent_id", "_hour").agg(F.max("_t").alias("_last_t"))
+    before = last_of_hour.select(
+        "payment_intent_id", "_hour", F.lag("_last_t").over(by_intent).alias("_prev_hour_t")
+    )
+    prev_t = F.coalesce(F.lag("_t").over(by_hour), F.col("_prev_hour_t"))
+    is_start = prev_t.isNull() | (F.col("_t") - prev_t > F.lit(gap_minutes * 60_000_000))
+    flagged = keyed.join(before, ["payment_intent_id", "_hour"]).withColumn(
+        "_start_t", F.when(is_start, F.col("_t"))
+    )
+
+    hour_starts = flagged.groupBy("payment_intent_id", "_hour").agg(F.max("_start_t").alias("_hour_start"))
+    carried = hour_starts.select(
+        "payment_intent_id", "_hour", F.max("_hour_start").over(earlier_hours).alias("_carry_t")
+    )
+    running = F.max("_start_t").over(by_hour.rowsBetween(Window.unboundedPreceding, 0))
+    placed = flagged.join(carried, ["payment_intent_id", "_hour"]).withColumn(
+        "_session_t", F.coalesce(running, F.col("_carry_t"))
     )
-    numbered = starts.withColumn("_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("payment_intent_id", "_session").agg(
+    return placed.groupBy("payment_intent_id", "_session_t").agg(
         F.min("created").alias("session_start"),
         F.max("created").alias("session_end"),
         F.count(F.lit(1)).cast("long").alias("attempts"),
         F.count_if(F.col("status") == "failed").cast("long").alias("failed_attempts"),
         F.max(F.struct("created", "id", "status")).getField("status").alias("last_status"),
-    ).drop("_session")
+    ).drop("_session_t")
 
 
 def charge_retry_sessions(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:

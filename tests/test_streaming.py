@@ -103,3 +103,57 @@ def test_late_rows_go_to_side_table(spark, sf001):
         "SELECT count(*) FROM charge WHERE epoch_us(synced_at) - epoch_us(created) > 172800000000"
     ).fetchall()[0][0]
     assert late is not None and late.count() == want
+
+
+def _brute_sessions(rows, gap_minutes=30):
+    by_intent = {}
+    for cid, intent, created, status in rows:
+        if intent is not None:
+            by_intent.setdefault(intent, []).append((created, cid, status))
+    out = set()
+    for intent, charges in by_intent.items():
+        charges.sort()
+        session = []
+        for c in charges:
+            if session and (c[0] - session[-1][0]).total_seconds() > gap_minutes * 60:
+                out.add(_summary(intent, session))
+                session = []
+            session.append(c)
+        out.add(_summary(intent, session))
+    return out
+
+
+def _summary(intent, session):
+    failed = sum(1 for c in session if c[2] == "failed")
+    return (intent, session[0][0], session[-1][0], len(session), failed, max(session)[2])
+
+
+def test_retry_sessions_equal_brute_force_across_hours(spark):
+    import random
+    from datetime import datetime, timedelta
+
+    rng = random.Random(3)
+    base = datetime(2025, 1, 1)
+    rows = []
+    # Made-up attempts: a hot intent retrying every 10 to 29 minutes for days (one session over
+    # many hours), gaps of exactly 30 minutes and just over, ties on created, and null intents.
+    t = base
+    for i in range(400):
+        t += timedelta(minutes=rng.choice([10, 29, 30, 29, 31 if i % 50 == 0 else 12]))
+        rows.append((f"ch_h{i:04d}", "pi_hot", t, rng.choice(["failed", "failed", "succeeded"])))
+        if i % 37 == 0:
+            rows.append((f"ch_h{i:04d}b", "pi_hot", t, "succeeded"))
+    for j in range(60):
+        start = base + timedelta(minutes=rng.randint(0, 20_000))
+        for k in range(rng.randint(1, 5)):
+            start += timedelta(minutes=rng.choice([0, 5, 30, 31, 90, 600]))
+            rows.append((f"ch_{j}_{k}", f"pi_{j}", start, rng.choice(["failed", "succeeded", "pending"])))
+    rows.append(("ch_none", None, base, "failed"))
+    df = spark.createDataFrame(rows, "id string, payment_intent_id string, created timestamp, status string")
+    got = {
+        (r.payment_intent_id, r.session_start, r.session_end, r.attempts, r.failed_attempts, r.last_status)
+        for r in jobs.retry_sessions(df).collect()
+    }
+    want = _brute_sessions(rows)
+    assert got == want
+    assert sum(1 for g in got if g[0] == "pi_hot") > 1

@@ -6,6 +6,7 @@ import os
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Audit window of the join reports: [start, end), UTC.
 AUDIT_START = "2024-09-01"
@@ -41,6 +42,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+# Largest table, in rows, that a report broadcasts to every task; larger ones are joined by shuffle.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows, else ``df`` unhinted.
+
+    The size is measured, not estimated: ``df`` is checkpointed (see
+    :func:`cut_lineage`) and at most ``max_rows + 1`` of its rows are counted,
+    so the check and the join read the same rows.  Beyond the bound the join
+    shuffles both sides and adaptive execution splits skewed partitions.
+    """
+    small = cut_lineage(df)
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    return small
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder for job outputs: ``joinlens.output.dir``, else a folder under the checkpoint folder.
 

@@ -20,9 +20,11 @@ from rows like it rather than from a global formula:
 
 Every step is an aggregate with map-side combine (``percentile_approx`` keeps
 a bounded sketch per group), so a type and currency holding most of the ledger
-costs no more than any other.  The profiles have one row per band and are
-joined back by key; adaptive execution broadcasts them only when their
-measured size is small.
+costs no more than any other.  The current ledger is checkpointed once and
+every profile is computed from it; each profile (one row per band or per type
+and currency) is checkpointed, counted, and broadcast only when its measured
+row count is under a bound, so joining it back never shuffles the ledger by
+its few hot type and currency values.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joinlens.functions.text import normalized_code
+from joinlens.plans.common import broadcast_if_small, cut_lineage
 from joinlens.plans.reports.queries import current
 
 # Bands with fewer rows than this use the fit of their whole type and currency.
@@ -99,8 +102,12 @@ def _least_squares_line(prefix: str, amount: Column) -> Column:
 def _with_fit(rows: DataFrame, fit_rows: DataFrame, aggregates, line, name: str) -> DataFrame:
     """``rows`` with column ``name``: the fee its band's fit expects, or its type and currency's for thin bands."""
     band_keys = (*GROUP, "band")
-    bands = fit_rows.groupBy(*[F.col(k).alias(f"b_{k}") for k in band_keys]).agg(*aggregates("b_"))
-    groups = fit_rows.groupBy(*[F.col(k).alias(f"g_{k}") for k in GROUP]).agg(*aggregates("g_"))
+    bands = broadcast_if_small(
+        fit_rows.groupBy(*[F.col(k).alias(f"b_{k}") for k in band_keys]).agg(*aggregates("b_"))
+    )
+    groups = broadcast_if_small(
+        fit_rows.groupBy(*[F.col(k).alias(f"g_{k}") for k in GROUP]).agg(*aggregates("g_"))
+    )
 
     def on(keys, prefix: str) -> Column:
         cond = None
@@ -117,7 +124,7 @@ def _with_fit(rows: DataFrame, fit_rows: DataFrame, aggregates, line, name: str)
 
 def _group_median_abs(rows: DataFrame, col: str, name: str) -> DataFrame:
     """``rows`` with the median of ``|col|`` over its type and currency as column ``name``."""
-    spread = (
+    spread = broadcast_if_small(
         rows.where(F.col(col).isNotNull())
         .groupBy(*[F.col(k).alias(f"_s_{k}") for k in GROUP])
         .agg(F.percentile_approx(F.abs(F.col(col)), 0.5, PERCENTILE_ACCURACY).alias(name))
@@ -165,7 +172,7 @@ def flag_fee_anomalies(ledger: DataFrame) -> DataFrame:
 
 def ledger_fee_anomalies(spark: SparkSession, source: str) -> DataFrame:
     """Current ledger rows with expected fee, deviation, tolerance and whether the fee is unusual."""
-    ledger = current(spark, source, "balance_transaction", ["source", "type", "currency", "amount", "fee"])
+    ledger = cut_lineage(current(spark, source, "balance_transaction", ["source", "type", "currency", "amount", "fee"]))
     flagged = flag_fee_anomalies(ledger)
     return flagged.select(
         F.col("id").alias("ledger_id"),

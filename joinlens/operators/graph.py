@@ -1,50 +1,54 @@
-"""Connected components of an edge list, as a loop of DataFrame joins and aggregates.
+"""Connected components of an edge list, by randomised contraction.
 
-Each node starts labelled with itself.  One round gives every node the
-smallest label among itself and its neighbours (an aggregate with partial
-aggregation, so a hub node costs one row per task), then shortcuts each label
-to its own label (pointer jumping), which shrinks long chains quickly.  The
-loop stops when a round changes no label.  Labels are checkpointed to the
-session's checkpoint folder every round, which cuts the lineage and lets a
-lost executor be recovered from the last round instead of the first.
+Each round ranks the nodes by a hash that differs from round to round, and
+merges every node into the first-ranked node among itself and its neighbours.
+A constant share of the nodes disappears per round whatever the shape of the
+graph, so a chain of any length needs rounds in proportion to the logarithm of
+its length.  The loop ends when no edge is left.  Each round works on the edges
+that are left and is checkpointed, so a lost executor repeats one round only.
 
-The label of a component is its smallest node id (binary text order).
+The label of a component is its smallest node id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from joinlens.checkpoints import checkpointed
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
-    """``(node, component)`` for every node that appears on an edge."""
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull()
-    )
-    both_ways = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both_ways = both_ways.checkpoint()
-    labels = both_ways.groupBy(F.col("a").alias("node")).agg(
-        F.least(F.min("b"), F.first("a")).alias("label")
+
+def _ranked(node: str, turn: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(turn), F.col(node)).alias("rank"), F.col(node).alias("id"))
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, component)`` for every node that appears on an edge.
+
+    Edges with a null end are ignored; repeated edges and self-loops are allowed.
+    """
+    known = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
+    links = known.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+    merged = checkpointed(links.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    merged = merged.withColumn("root", F.col("node"))
+    links = checkpointed(
+        links.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        # Smallest label among each node's neighbours.
-        offered = both_ways.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
-        spread = offered.groupBy(F.col("a").alias("node")).agg(F.min("nl").alias("nl"))
-        stepped = labels.join(spread, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        # Pointer jumping: adopt the label of your label.
-        parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label")
+    turn = 0
+    while not links.isEmpty():
+        both = links.select("a", "b").union(links.select("b", "a"))
+        into = checkpointed(both.groupBy("a").agg(F.least(F.min(_ranked("b", turn)), F.min(_ranked("a", turn)))["id"].alias("into")))
+        ends = links.join(into, "a").select(F.col("into").alias("x"), F.col("b").alias("a")).join(into, "a")
+        links = checkpointed(
+            ends.where(F.col("x") != F.col("into"))
+            .select(F.least("x", "into").alias("a"), F.greatest("x", "into").alias("b"))
+            .distinct()
         )
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.select("node", F.col("label").alias("old")), "node").where(
-            F.col("label") != F.col("old")
+        merged = checkpointed(
+            merged.join(into.withColumnRenamed("a", "root"), "root", "left").select(
+                "node", F.coalesce("into", "root").alias("root")
+            )
         )
-        labels = jumped
-        if changed.isEmpty():
-            break
-    return labels.select("node", F.col("label").alias("component"))
+        turn += 1
+    smallest = merged.groupBy("root").agg(F.min("node").alias("component"))
+    return merged.join(smallest, "root").select("node", "component")

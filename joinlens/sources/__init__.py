@@ -6,7 +6,7 @@ from joinlens.sources.tables import (
     conform,
     read_payment_tables,
     read_table,
-    table_path,
+    stored_table,
 )
 
 __all__ = [
@@ -17,5 +17,5 @@ __all__ = [
     "read_payment_tables",
     "read_table",
     "schema_of",
-    "table_path",
+    "stored_table",
 ]

@@ -1,7 +1,7 @@
 """Reading tables with a declared schema, checked before any work starts.
 
 A table lives either in ``<source>/<name>.parquet`` (one file or a folder) or in
-``<source>/<name>/``.  The Parquet footer schema is compared with the declared
+``<source>/<name>/``, or in the catalog.  A list of texts stands for its JSON form.  The stored schema is compared with the declared
 one: a missing column or a type that cannot be widened safely raises
 :class:`SchemaMismatch`, so a job fails before it writes anything.  Columns are
 then selected in declared order; Catalyst prunes whatever a query does not use.
@@ -9,8 +9,6 @@ then selected in declared order; Catalyst prunes whatever a query does not use.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,12 +31,16 @@ _WIDENINGS = {
 }
 
 
-def table_path(source: str, name: str) -> str:
-    """Where table ``name`` lives under ``source``."""
-    candidate = os.path.join(source, f"{name}.parquet")
-    if "://" in source or os.path.exists(candidate):
-        return candidate
-    return os.path.join(source, name)
+def stored_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """Table ``name`` as stored in ``source``.
+
+    ``source`` is a folder on any storage that Spark reads, or ``catalog:<database>`` for tables
+    and views that the session knows by name (``catalog:`` alone for the current database).
+    """
+    if source.startswith("catalog:"):
+        database = source.removeprefix("catalog:")
+        return spark.table(f"{database}.{name}" if database else name)
+    return spark.read.parquet(f"{source.rstrip('/')}/{{{name},{name}.parquet}}")
 
 
 def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFrame:
@@ -58,6 +60,8 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFra
                 cols.append(as_utc_instant(field.name).alias(field.name))
             else:
                 cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        elif isinstance(have, T.ArrayType) and have.elementType == field.dataType == T.StringType():
+            cols.append(F.to_json(field.name).alias(field.name))
         else:
             problems.append(
                 f"column {field.name} is {have.simpleString()}, declared {field.dataType.simpleString()}"
@@ -72,7 +76,7 @@ def read_table(
 ) -> DataFrame:
     """Read ``name`` from ``source`` and conform it to its declared schema."""
     declared = schema if schema is not None else SCHEMAS[name]
-    raw = spark.read.parquet(table_path(source, name))
+    raw = stored_table(spark, source, name)
     return conform(raw, declared, name)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from joinlens.checkpoints import checkpointed
 from joinlens.plans.common import OVERVIEW_START, checkpoint_path, output_path
 from joinlens.plans.overview.queries import OVERVIEW_COLUMNS, overview_from
 from joinlens.sources.schemas import PAYMENT_TABLES, SCHEMAS
@@ -333,7 +334,7 @@ def refresh_overview(spark: SparkSession, states: dict[str, DataFrame], target:
             "_deleted", F.lit(True)
         )
         delta = changed.unionByName(gone)
-    delta = delta.withColumn("_version", F.lit(version).cast("long")).checkpoint()
+    delta = checkpointed(delta.withColumn("_version", F.lit(version).cast("long")))
     written = delta.count()
     if written:
         append_batch(delta, version, target)

@@ -2,15 +2,10 @@
 
 A keyed table stores versions of rows under ``<path>/batch=<id>/``; reading it
 keeps, per key, the row with the greatest version (merge on read).  Each
-micro-batch appends only rows that beat what is stored:
-
-* the batch is reduced to its newest row per key;
-* rows whose key already holds an equal or newer version are dropped (an
-  anti-join on key and version against earlier batches), so a late, older
-  version never replaces a newer one;
-* the survivors are written to the batch's own folder with ``overwrite``, so
-  a batch that is replayed after a failure rewrites the same folder instead of
-  adding duplicates.
+micro-batch is reduced to its newest row per key and written to its own folder
+without reading what is stored, so its cost doesn't grow with the table.  A
+batch that is replayed after a failure rewrites the same folder instead of
+adding duplicates, and a late, older version never wins over a newer one.
 
 Streaming checkpoints record which input has been processed; together with
 the idempotent batch folders this gives exactly-once results across restarts.
@@ -20,11 +15,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from joinlens.operators.latest import latest_per_key
 
@@ -36,15 +31,23 @@ def _keys(key) -> list[str]:
 
 
 def source_tag(source: str) -> str:
-    """Short stable tag of an input location, so state for different inputs never mixes."""
-    return hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    """Short stable tag of an input location, so state for different inputs never mixes.
+
+    A URI is taken as it is; a local path and its ``file:`` URI have the same tag.
+    """
+    path = re.sub(r"^file:/+", "/", source)
+    if ":/" not in path:
+        path = os.path.abspath(path)
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame | None:
     """All stored versions of a keyed table, or None before its first batch."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -64,21 +67,10 @@ def read_keyed(
 
 def upsert_batch(batch: DataFrame, batch_id: int, path: str, key, version: str) -> None:
     """Merge one micro-batch into the keyed table at ``path``."""
-    spark = batch.sparkSession
     keys = _keys(key)
     cols = batch.columns
     order = [version] + [c for c in cols if c not in keys and c != version]
     newest = latest_per_key(batch, keys, order, cols=[c for c in cols if c not in keys]).select(*cols)
-    log = read_log(spark, path)
-    if log is not None:
-        stored = (
-            log.where(F.col(BATCH_COL) < batch_id)
-            .groupBy(*keys)
-            .agg(F.max(version).alias("_stored_version"))
-        )
-        cond = [newest[k].eqNullSafe(stored[k]) for k in keys]
-        joined = newest.join(stored, cond + [newest[version] <= stored["_stored_version"]], "left_anti")
-        newest = joined.select(*cols)
     newest.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COL}={batch_id}"))
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from joinlens.sources.schemas import SCHEMAS
@@ -12,16 +10,15 @@ from joinlens.sources.schemas import SCHEMAS
 def replica_stream(
     spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream ``table`` from ``source`` with its declared schema.
+    """Stream ``table`` from ``source`` with its declared schema; files are taken oldest first.
 
-    A replica that appends files keeps them in ``<source>/<table>/``; a table
-    delivered as one file, ``<source>/<table>.parquet``, is streamed from
-    ``source`` with a file-name filter.  Files are taken oldest first.
+    The table is the folder ``<source>/<table>``, or ``<source>/<table>.parquet`` as a folder or one
+    file.  Spark's own file listing finds it, so any storage that Spark reads will do.
+    A table in none of these places raises an error.
     """
+    path = f"{source.rstrip('/')}/{{{table},{table}.parquet}}"
+    spark.read.schema(SCHEMAS[table]).parquet(path)
     reader = spark.readStream.schema(SCHEMAS[table]).option("latestFirst", "false")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    for folder in (os.path.join(source, table), os.path.join(source, f"{table}.parquet")):
-        if os.path.isdir(folder):
-            return reader.parquet(folder)
-    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(source)
+    return reader.parquet(path)

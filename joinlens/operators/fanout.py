@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from joinlens.operators.reshape import nested_rows
@@ -58,6 +58,25 @@ def fanout_details(
     return joined
 
 
+def numbered_in_groups(rows: DataFrame, key: str, created: str, order_by: Sequence[str]) -> DataFrame:
+    """``rows`` with ``group_rows``, the rows of their ``key``, and ``position``, their place among them from 1.
+
+    Places are counted within each hour of ``created`` and moved on by the rows of earlier hours, so
+    a key with very many rows is numbered by many tasks.  NULL keys are one group.
+    """
+    placed = rows.withColumn("_hour", F.floor(F.unix_seconds(created) / 3600))
+    hours = placed.groupBy(F.col(key).alias("_key"), F.col("_hour").alias("_of")).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy("_key")
+    before = group.orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("_key", "_of", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"), F.sum("_n").over(group).alias("group_rows"))
+    inside = F.row_number().over(Window.partitionBy(key, "_hour").orderBy(*order_by))
+    placed = placed.withColumn("_inside", inside)
+    same = placed[key].eqNullSafe(hours["_key"]) & placed["_hour"].eqNullSafe(hours["_of"])
+    return placed.join(hours, same).withColumn("position", (F.col("_before") + F.col("_inside")).cast("int")).drop(
+        "_hour", "_key", "_of", "_before", "_inside"
+    )
+
+
 def fanout_histogram(child_keys: DataFrame, parent_keys: DataFrame, key: str = "k") -> DataFrame:
     """How many keys have 0, 1, 2, ... child rows, and how many rows they hold.
 

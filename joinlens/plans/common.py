@@ -8,6 +8,8 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from joinlens.checkpoints import checkpointed
+
 # Audit window of the join reports: [start, end), UTC.
 AUDIT_START = "2024-09-01"
 AUDIT_END = "2025-05-01"
@@ -26,22 +28,6 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed to the shared checkpoint folder, or ``df`` itself when the session names none.
-
-    A reliable checkpoint cuts the lineage and survives lost executors; without
-    a shared folder the plan is simply recomputed from its sources when needed.
-    """
-    spark = df.sparkSession
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        named = spark.conf.get("spark.checkpoint.dir", None)
-        if not named:
-            return df
-        context.setCheckpointDir(named)
-    return df.checkpoint()
-
-
 # Largest table, in rows, that a report broadcasts to every task; larger ones are joined by shuffle.
 BROADCAST_MAX_ROWS = 1_000_000
 
@@ -50,11 +36,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """``df`` with a broadcast hint when it holds at most ``max_rows`` rows, else ``df`` unhinted.
 
     The size is measured, not estimated: ``df`` is checkpointed (see
-    :func:`cut_lineage`) and at most ``max_rows + 1`` of its rows are counted,
+    :func:`joinlens.checkpoints.checkpointed`) and at most ``max_rows + 1`` of its rows are counted,
     so the check and the join read the same rows.  Beyond the bound the join
     shuffles both sides and adaptive execution splits skewed partitions.
     """
-    small = cut_lineage(df)
+    small = checkpointed(df)
     if small.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(small)
     return small

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joinlens.functions.time import in_window
-from joinlens.operators.fanout import fanout_details as nest_fanout
-from joinlens.operators.reshape import unnest_details
+from joinlens.operators.fanout import fanout_details as nest_fanout, numbered_in_groups
 from joinlens.plans.common import AUDIT_END, AUDIT_START
 from joinlens.sources.tables import read_table
 
@@ -56,20 +55,38 @@ def fanout_details(spark: SparkSession, source: str, start=AUDIT_START, end=AUDI
 
 
 def unnest_fanout_details(spark: SparkSession, source: str, start=AUDIT_START, end=AUDIT_END) -> DataFrame:
-    """:func:`fanout_details` laid out flat: one numbered row per nested charge."""
-    nested = charge_fanout(spark, source, start, end, sort=False)
-    return unnest_details(
-        nested,
-        "charge_details",
-        position_name="position",
-        field_names={
-            "id": "charge_id",
-            "created": "charge_created",
-            "amount": "charge_amount",
-            "status": "charge_status",
-        },
-        before=["payment_intent_id", "charge_count"],
-        after=["pi_created", "pi_amount", "pi_currency", "pi_status"],
+    """:func:`fanout_details` laid out flat: one numbered row per charge, without nesting any group."""
+    charges = _windowed(spark, source, "charge", start, end).select("payment_intent_id", *_DETAIL)
+    numbered = numbered_in_groups(charges, "payment_intent_id", "created", ("created", "id", "amount", "status"))
+    intents = _windowed(spark, source, "payment_intent", start, end).select(
+        F.col("id").alias("_intent"), *(F.col(c).alias(f"pi_{c}") for c in ("created", "amount", "currency", "status"))
+    )
+    shared = numbered.where(F.col("group_rows") > 1)
+    return shared.join(intents, F.col("payment_intent_id") == F.col("_intent"), "left").select(
+        "payment_intent_id",
+        F.col("group_rows").alias("charge_count"),
+        "position",
+        *(F.col(c).alias(f"charge_{c}") for c in _DETAIL),
+        "pi_created",
+        "pi_amount",
+        "pi_currency",
+        "pi_status",
+    )
+
+
+def fanout_details_in_pieces(
+    spark: SparkSession, source: str, start=AUDIT_START, end=AUDIT_END, piece_rows: int = 1000
+) -> DataFrame:
+    """Intent ids that several windowed charges point to, charges nested ``piece_rows`` to a row, so that no cell grows without bound."""
+    charges = _windowed(spark, source, "charge", start, end).select("payment_intent_id", "synced_at", *_DETAIL)
+    numbered = numbered_in_groups(charges, "payment_intent_id", "created", ("created", "id", "synced_at"))
+    piece = F.floor((F.col("position") - 1) / piece_rows) + 1
+    placed = F.array_sort(F.collect_list(F.struct("position", F.struct(*_DETAIL).alias("detail"))))
+    return (
+        numbered.where(F.col("group_rows") > 1)
+        .groupBy("payment_intent_id", piece.alias("piece"))
+        .agg(F.max("group_rows").alias("charge_count"), placed.alias("placed"))
+        .select("payment_intent_id", "charge_count", "piece", F.col("placed.detail").alias("charge_details"))
     )
 
 
@@ -116,8 +133,3 @@ def ledger_fanout_details(spark: SparkSession, source: str, start=AUDIT_START, e
         detail_fields=("id", "created", "amount", "type"),
         parent_fields=_PARENT_CHARGE,
     )
-
-
-def flatten_details(df: DataFrame, array_col: str) -> DataFrame:
-    """Replace a nested details column by a JSON text of it, for engines that compare flat rows."""
-    return df.withColumn(array_col, F.to_json(F.col(array_col)))

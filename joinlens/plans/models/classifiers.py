@@ -232,9 +232,8 @@ def charge_features(spark: SparkSession, source: str) -> DataFrame:
         F.when(F.col("status") == positive, F.lit(1.0)).otherwise(F.lit(0.0)).alias("label"),
         _category(normalized_code("currency")).alias("currency"),
         _category(F.col("customer").isNotNull()).alias("has_customer"),
-        _category(F.hour("created")).alias("hour_of_day"),
-        _category(F.dayofweek("created")).alias("day_of_week"),
-        _category(F.col("payment_intent_id").isNull()).alias("no_intent"),
+        _category(F.floor(F.unix_seconds("created") / 3600) % 24).alias("hour_of_day"),
+        _category(F.floor(F.unix_seconds("created") / 86400) % 7).alias("day_of_week"),
         _category(F.col("_methods").isNull()).alias("methods_unknown"),
         methods.alias("methods"),
         F.size(methods).cast("double").alias("method_count"),
@@ -242,7 +241,7 @@ def charge_features(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-CHARGE_CATEGORICAL = ("currency", "has_customer", "hour_of_day", "day_of_week", "no_intent", "methods_unknown")
+CHARGE_CATEGORICAL = ("currency", "has_customer", "hour_of_day", "day_of_week", "methods_unknown")
 CHARGE_NUMERIC = ("method_count", "log_amount")
 
 

@@ -32,12 +32,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from joinlens.checkpoints import checkpointed
 from joinlens.functions.text import normalized_code
-from joinlens.plans.common import broadcast_if_small, cut_lineage
+from joinlens.plans.common import broadcast_if_small
 from joinlens.plans.reports.queries import current
 
-# Bands with fewer rows than this use the fit of their whole type and currency.
-MIN_BAND_ROWS = 8
+# Rows at which a band's own fit counts as much as that of its whole type and currency.
+EVEN_ROWS = 5
 # Rows further than this many median deviations from the first estimate do not shape the schedule.
 INLIER_SPREAD = 5.0
 # Deviation, in robust standard deviations, beyond which a fee is unusual.
@@ -100,7 +101,7 @@ def _least_squares_line(prefix: str, amount: Column) -> Column:
 
 
 def _with_fit(rows: DataFrame, fit_rows: DataFrame, aggregates, line, name: str) -> DataFrame:
-    """``rows`` with column ``name``: the fee its band's fit expects, or its type and currency's for thin bands."""
+    """``rows`` with column ``name``: the fee its band's fit expects, blended with its type and currency's the fewer rows the band has."""
     band_keys = (*GROUP, "band")
     bands = broadcast_if_small(
         fit_rows.groupBy(*[F.col(k).alias(f"b_{k}") for k in band_keys]).agg(*aggregates("b_"))
@@ -117,8 +118,9 @@ def _with_fit(rows: DataFrame, fit_rows: DataFrame, aggregates, line, name: str)
         return cond
 
     joined = rows.join(bands, on(band_keys, "b_"), "left").join(groups, on(GROUP, "g_"), "left")
-    use_band = F.coalesce(F.col("b_rows"), F.lit(0)) >= F.lit(MIN_BAND_ROWS)
-    expected = F.when(use_band, line("b_", F.col("amount"))).otherwise(line("g_", F.col("amount")))
+    own = F.pow(F.coalesce(F.col("b_rows"), F.lit(0)) / EVEN_ROWS, F.lit(3))
+    band, group = line("b_", F.col("amount")), line("g_", F.col("amount"))
+    expected = F.coalesce((own * band + group) / (own + 1), group)
     return joined.withColumn(name, expected).drop(*[c for c in joined.columns if c.startswith(("b_", "g_"))])
 
 
@@ -172,7 +174,7 @@ def flag_fee_anomalies(ledger: DataFrame) -> DataFrame:
 
 def ledger_fee_anomalies(spark: SparkSession, source: str) -> DataFrame:
     """Current ledger rows with expected fee, deviation, tolerance and whether the fee is unusual."""
-    ledger = cut_lineage(current(spark, source, "balance_transaction", ["source", "type", "currency", "amount", "fee"]))
+    ledger = checkpointed(current(spark, source, "balance_transaction", ["source", "type", "currency", "amount", "fee"]))
     flagged = flag_fee_anomalies(ledger)
     return flagged.select(
         F.col("id").alias("ledger_id"),

@@ -19,17 +19,18 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from joinlens.checkpoints import checkpointed
 from joinlens.functions.text import normalized_code
 from joinlens.functions.time import utc_date
-from joinlens.plans.common import cut_lineage
 from joinlens.plans.reports.queries import current
 
 HORIZON_DAYS = 28
-LEVEL_DAYS = 28
-SEASON_DAYS = 56
+# Days after which a day counts half as much for the level, and for the shape of a week.
+LEVEL_HALF_LIFE = 14
+SEASON_HALF_LIFE = 56
 
 
 def daily_succeeded_volume(charges: DataFrame) -> DataFrame:
@@ -56,20 +57,18 @@ def filled_series(daily: DataFrame, last_day: date) -> DataFrame:
     )
 
 
+def _faded_means(name: str, cut: date, half_life: int) -> list[Column]:
+    """Means of amount and charges over all days, in which whole weeks before ``cut`` count less and less."""
+    weight = F.pow(F.lit(0.5), F.floor(F.datediff(F.lit(cut), "day") / 7) * 7 / half_life)
+    return [(F.sum(weight * F.col(c)) / F.sum(weight)).alias(f"{name}_{c}") for c in ("amount", "charges")]
+
+
 def seasonal_forecast(series: DataFrame, cut: date, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Forecast days ``cut + 1 .. cut + horizon`` per currency from the days up to ``cut``."""
     known = series.where(F.col("day") <= F.lit(cut))
-    recent = known.where(F.col("day") > F.lit(cut - timedelta(days=LEVEL_DAYS)))
-    seasonal = known.where(F.col("day") > F.lit(cut - timedelta(days=SEASON_DAYS)))
-    level = recent.groupBy("currency").agg(
-        F.avg("amount").alias("level_amount"), F.avg("charges").alias("level_charges")
-    )
-    overall = seasonal.groupBy("currency").agg(
-        F.avg("amount").alias("mean_amount"), F.avg("charges").alias("mean_charges")
-    )
-    by_weekday = seasonal.groupBy("currency", F.dayofweek("day").alias("weekday")).agg(
-        F.avg("amount").alias("wd_amount"), F.avg("charges").alias("wd_charges")
-    )
+    level = known.groupBy("currency").agg(*_faded_means("level", cut, LEVEL_HALF_LIFE))
+    overall = known.groupBy("currency").agg(*_faded_means("mean", cut, SEASON_HALF_LIFE))
+    by_weekday = known.groupBy("currency", F.dayofweek("day").alias("weekday")).agg(*_faded_means("wd", cut, SEASON_HALF_LIFE))
     profile = by_weekday.join(overall, "currency").select(
         "currency",
         "weekday",
@@ -120,7 +119,7 @@ def last_observed_day(daily: DataFrame) -> date | None:
 def daily_volume_forecast(spark: SparkSession, source: str, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Forecast succeeded charge amount and count per currency for each of the next ``horizon`` days."""
     charges = current(spark, source, "charge", ["currency", "status", "amount", "created"])
-    daily = cut_lineage(daily_succeeded_volume(charges))
+    daily = checkpointed(daily_succeeded_volume(charges))
     last_day = last_observed_day(daily)
     if last_day is None:
         return spark.createDataFrame(

@@ -1,4 +1,4 @@
--- Pairs of succeeded current charges to one customer, same amount and currency, within ten minutes, different intents.
+-- Pairs of succeeded current charges to one customer, same amount and currency, within ten minutes, different intents or none.
 WITH s AS (
   SELECT id, customer, amount, payment_intent_id, created,
          lower(regexp_replace(currency, '^' || '[\t\n\x{0B}\f\r \x{85}\p{Z}]' || '+|' || '[\t\n\x{0B}\f\r \x{85}\p{Z}]' || '+$', '', 'g')) AS cur
@@ -9,4 +9,4 @@ SELECT a.id AS first_charge_id, b.id AS second_charge_id, a.customer, a.amount,
 FROM s a JOIN s b
   ON a.customer = b.customer AND a.amount = b.amount AND a.cur = b.cur AND a.id < b.id
  AND abs(epoch_us(a.created) - epoch_us(b.created)) <= 600000000
- AND a.payment_intent_id IS DISTINCT FROM b.payment_intent_id
+ AND (a.payment_intent_id <> b.payment_intent_id OR a.payment_intent_id IS NULL OR b.payment_intent_id IS NULL)

@@ -325,7 +325,7 @@ def ledger_root_resolution(spark: SparkSession, source: str) -> DataFrame:
 
 def possible_double_charges(spark: SparkSession, source: str, within_minutes: int = 10) -> DataFrame:
     """Pairs of succeeded charges, same customer, amount and currency, at most ``within_minutes`` apart,
-    under different intents.
+    under different intents or without any.
 
     A band join: each charge is placed in a time bucket as wide as the band
     and joined on (customer, amount, currency, bucket) with the charges of its
@@ -352,7 +352,7 @@ def possible_double_charges(spark: SparkSession, source: str, within_minutes: in
         & (F.col("b.bucket") == F.col("a.bucket"))
         & (F.col("a.id") < F.col("b.id"))
         & (F.abs(F.col("a.t") - F.col("b.t")) <= F.lit(width))
-        & ~F.col("a.payment_intent_id").eqNullSafe(F.col("b.payment_intent_id"))
+        & F.coalesce(F.col("a.payment_intent_id") != F.col("b.payment_intent_id"), F.lit(True))
     )
     return a.join(b, cond, "inner").select(
         F.col("a.id").alias("first_charge_id"),

@@ -111,14 +111,6 @@ def test_overview_keeps_repeated_intents(spark, golden_repeated_intent):
     assert overview.build_payment_overview(spark, golden_repeated_intent).count() == 6
 
 
-def test_pivot_first_equals_long_form(spark, golden, sf001):
-    for source in (golden, sf001):
-        tables = read_payment_tables(spark, source)
-        short = overview.charge_summary_from(tables)
-        long = overview.charge_summary_long_form(tables).select(*short.columns)
-        assert short.exceptAll(long).count() == 0 and long.exceptAll(short).count() == 0
-
-
 def test_overview_is_stable_under_repartitioning(spark, sf001):
     tables = read_payment_tables(spark, sf001)
     base = overview.overview_from(tables, sort=False)

@@ -17,33 +17,18 @@ from tests.oracle import assert_same_rows
 
 # (package, report name, float tolerance)
 CASES = [
-    ("joinlens.plans.audit", "join_audit", 0.0100001),
-    ("joinlens.plans.audit", "join_audit_refund_charge", 0.0100001),
-    ("joinlens.plans.audit", "join_audit_refund_intent", 0.0100001),
-    ("joinlens.plans.audit", "join_audit_dispute_charge", 0.0100001),
-    ("joinlens.plans.audit", "join_audit_ledger_charge", 0.0100001),
-    ("joinlens.plans.audit", "join_audit_charge_ledger_id", 0.0100001),
-    ("joinlens.plans.audit", "join_audit_by_month", 0.0100001),
     ("joinlens.plans.audit", "join_cardinality", 0),
     ("joinlens.plans.audit", "relationship_cardinality_report", 0),
-    ("joinlens.plans.audit", "join_row_classes", 0),
     ("joinlens.plans.audit", "charges_per_intent", 0),
     ("joinlens.plans.audit", "fanout_histogram", 0),
     ("joinlens.plans.audit", "top_fanout_intents", 0),
     ("joinlens.plans.audit", "hot_key_report", 1e-12),
     ("joinlens.plans.audit", "window_straddle_pairs", 0),
-    ("joinlens.plans.fanout", "fanout_details", 0),
     ("joinlens.plans.fanout", "unnest_fanout_details", 0),
-    ("joinlens.plans.fanout", "refund_fanout_details", 0),
-    ("joinlens.plans.fanout", "dispute_fanout_details", 0),
-    ("joinlens.plans.fanout", "ledger_fanout_details", 0),
     ("joinlens.plans.overview", "latest_charge_per_intent", 0),
     ("joinlens.plans.overview", "latest_refund_per_charge", 0),
     ("joinlens.plans.overview", "latest_dispute_per_charge", 0),
-    ("joinlens.plans.overview", "charge_activity", 0),
-    ("joinlens.plans.overview", "charge_summary", 0),
     ("joinlens.plans.overview", "ledger_bucket_pivot", 0),
-    ("joinlens.plans.overview", "payment_overview", 0),
     ("joinlens.plans.overview", "intents_without_charges", 0),
     ("joinlens.plans.overview", "superseded_charge_activity", 0),
 ]

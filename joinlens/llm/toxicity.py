@@ -144,7 +144,7 @@ def gradients(w: Weights, spelled: tuple, places: np.ndarray, wanted: np.ndarray
     }
 
 
-def fit(windows: list[list[str]], text: np.ndarray, toxic: np.ndarray, passes: int = 4, hidden: float = 0.3, decay: float = 1e-3, seed: int = 0) -> Weights:
+def fit(windows: list[str], text: np.ndarray, toxic: np.ndarray, passes: int = 4, hidden: float = 0.3, decay: float = 1e-3, seed: int = 0) -> Weights:
     """Train on ``windows``; ``text`` numbers the text of each and ``toxic`` is its label.
 
     A share ``hidden`` of the words is blanked at random, so that no single word is learned by heart.
@@ -152,11 +152,11 @@ def fit(windows: list[list[str]], text: np.ndarray, toxic: np.ndarray, passes: i
     """
     seen: dict[str, int] = {}
     places = np.full((len(windows), WINDOW), -1)
-    for i, words in enumerate(windows):
+    for i, words in enumerate(map(str.split, windows)):
         places[i, : len(words)] = [seen.setdefault(x, len(seen)) for x in words]
-    names, w, rng = list(seen) or ["-"], new_weights(seed), np.random.default_rng(seed)
+    names, w, rng = list(seen), new_weights(seed), np.random.default_rng(seed)
     m, v = ({k: np.zeros_like(x) for k, x in w.items()} for _ in range(2))
-    spelled, step = spellings(names), 0
+    step = 0
     logits = rng.random(len(windows))
     for k in range(passes):
         worst = np.zeros(len(windows), bool)
@@ -167,18 +167,17 @@ def fit(windows: list[list[str]], text: np.ndarray, toxic: np.ndarray, passes: i
         for at in range(0, len(used), 256):
             part = used[at : at + 256]
             shown = np.where(rng.random((len(part), WINDOW)) < hidden, -1, places[part])
-            words, inverse = np.unique(shown, return_inverse=True)
-            numbered = inverse.reshape(shown.shape) - (words[0] < 0)
-            few = spellings([names[x] for x in words if x >= 0] or ["-"])
-            grad = gradients(w, few, numbered, toxic[part], np.where(toxic[part] == 1, max(balance, 1.0), 1.0))
+            grad = gradients(w, *_few_words(names, shown), toxic[part], np.where(toxic[part] == 1, max(balance, 1.0), 1.0))
             step += 1
             for name, g in grad.items():
                 g = g + decay * w[name] * (name not in ("bias", "base"))
                 m[name] = 0.9 * m[name] + 0.1 * g
                 v[name] = 0.99 * v[name] + 0.01 * g * g
                 w[name] -= (0.01 * (m[name] / (1 - 0.9**step)) / (np.sqrt(v[name] / (1 - 0.99**step)) + 1e-7)).astype(np.float32)
-        inputs = np.vstack([word_vectors(w, spelled) @ w["in"] + w["bias"], w["bias"][None]])
-        logits = np.concatenate([window_logits(w, inputs[places[i : i + BATCH].T], (places[i : i + BATCH] >= 0).T) for i in range(0, len(windows), BATCH)])
+        for at in range(0, len(windows), BATCH):
+            spelled, numbered = _few_words(names, places[at : at + BATCH])
+            inputs = np.vstack([word_vectors(w, spelled) @ w["in"] + w["bias"], w["bias"][None]])
+            logits[at : at + BATCH] = window_logits(w, inputs[numbered.T], (numbered >= 0).T)
     first = np.unique(text, return_index=True)[1]
     top = np.full(text.max() + 1, -np.inf)
     np.maximum.at(top, text, logits)
@@ -186,6 +185,12 @@ def fit(windows: list[list[str]], text: np.ndarray, toxic: np.ndarray, passes: i
     return w
 
 
+def _few_words(names: list[str], places: np.ndarray) -> tuple[tuple, np.ndarray]:
+    """The spellings of the words in some windows, and the windows with these words' numbers."""
+    words, inverse = np.unique(places, return_inverse=True)
+    return spellings([names[x] for x in words if x >= 0] or ["-"]), inverse.reshape(places.shape) - int(words[0] < 0)
+
+
 def _calibrated(logits: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Slope and offset that turn a text's worst window into a probability, by Newton's method."""
     x, beta = np.stack([logits, np.ones_like(logits)], 1), np.array([1.0, 0.0])
@@ -287,7 +292,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: dict[int, int]
 
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
     rows = texts.mapInArrow(cut, "toxic int, windows array<string>").sort("toxic", "windows").toArrow().to_pylist()
-    windows = [(i, r["toxic"], w.split()) for i, r in enumerate(rows) for w in r["windows"]]
+    windows = [(i, r["toxic"], w) for i, r in enumerate(rows) for w in r["windows"]]
     if not windows:
         return new_weights() | {"out": np.zeros(2 * STATE, np.float32), "scale": np.array([1.0, -3.0])}
     return fit([w for *_, w in windows], np.array([i for i, *_ in windows]), np.array([t for _, t, _ in windows]))

@@ -224,13 +224,12 @@ def main_text(pages: DataFrame) -> DataFrame:
     URL count as one host.  ``page_id`` must be unique.
     """
     kind = pages.schema["page_id"].dataType.simpleString()
-    parsed = checkpointed(
-        pages.select("page_id", "url", "html").mapInArrow(
-            _parsed, f"page_id {kind}, url string, host string, path string, lines array<string>, kinds array<int>, loose array<long>"
-        )
+    parsed = pages.select("page_id", "url", "html").mapInArrow(
+        _parsed, f"page_id {kind}, url string, host string, path string, lines array<string>, kinds array<int>, loose array<long>"
     )
-    # Only pages with loose lines have something to compare.
-    loose = parsed.where(F.size("loose") > 0)
+    # Only pages with loose lines have something to compare.  Pages are parsed again later, which
+    # takes less than storing their lines.
+    loose = checkpointed(parsed.where(F.size("loose") > 0).select("page_id", "host", "path", "loose"))
     others = loose.select(F.col("page_id").alias("neighbour"), F.col("loose").alias("other"))
     compared = previous_pages(loose).join(others, "neighbour").select("page_id", "other")
     rows = parsed.join(compared, "page_id", "left").select("page_id", "url", "lines", "kinds", "loose", "other")

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from joinlens.functions.lists import string_list
 from joinlens.functions.text import normalized_code
 from joinlens.operators.holdout import holdout_cutoff, key_bucket, with_holdout
 from joinlens.plans.reports.queries import current
@@ -218,10 +219,8 @@ def charge_features(spark: SparkSession, source: str) -> DataFrame:
     positive, negative = CHARGE_LABELS
     charges = current(spark, source, "charge", ["payment_intent_id", "customer", "amount", "currency", "status", "created"])
     labelled = charges.where(F.col("status").isin(positive, negative))
-    intents = current(spark, source, "payment_intent", ["payment_method_types"]).select(
-        F.col("id").alias("_intent_id"),
-        F.from_json(F.col("payment_method_types"), T.ArrayType(T.StringType())).alias("_methods"),
-    )
+    intents = current(spark, source, "payment_intent", ["payment_method_types"])
+    intents = intents.select(F.col("id").alias("_intent_id"), string_list(intents, "payment_method_types").alias("_methods"))
     joined = labelled.join(intents, labelled["payment_intent_id"] == intents["_intent_id"], "left")
     methods = F.transform(
         F.filter(F.coalesce(F.col("_methods"), F.array().cast("array<string>")), lambda m: m.isNotNull()),

@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from joinlens.functions.lists import string_list
 from joinlens.functions.text import normalized_code, normalized_message
 from joinlens.functions.time import utc_date, utc_instant
 from joinlens.operators.latest import current_state
@@ -156,14 +157,11 @@ def payment_method_type_mix(spark: SparkSession, source: str) -> DataFrame:
     NULL method.
     """
     intents = current(spark, source, "payment_intent", ["payment_method_types", "status"])
-    methods = F.array_distinct(
-        F.filter(F.from_json("payment_method_types", "array<string>"), lambda m: m.isNotNull())
-    )
+    methods = F.array_distinct(F.filter(string_list(intents, "payment_method_types"), lambda m: m.isNotNull()))
     listed = F.when(F.size(methods) > 0, methods).otherwise(F.array(F.lit(None).cast("string")))
-    exploded = intents.select("id", "status", F.explode(listed).alias("method"))
+    exploded = intents.select("status", F.explode(listed).alias("method"))
     return exploded.groupBy("method").agg(
-        F.countDistinct("id").cast("long").alias("intents"),
-        F.countDistinct(F.when(F.col("status") == "succeeded", F.col("id"))).cast("long").alias("succeeded_intents"),
+        F.count(F.lit(1)).alias("intents"), F.count_if(F.col("status") == "succeeded").alias("succeeded_intents")
     )
 
 

@@ -1,8 +1,8 @@
 """Reading tables with a declared schema, checked before any work starts.
 
 A table lives either in ``<source>/<name>.parquet`` (one file or a folder) or in
-``<source>/<name>/``, or in the catalog.  A list of texts stands for its JSON form.  The stored schema is compared with the declared
-one: a missing column or a type that cannot be widened safely raises
+``<source>/<name>/``, or in the catalog.  A list of strings may stand where JSON text is
+declared, and stays a list.  The stored schema is compared with the declared one: a missing column or a type that cannot be widened safely raises
 :class:`SchemaMismatch`, so a job fails before it writes anything.  Columns are
 then selected in declared order; Catalyst prunes whatever a query does not use.
 """
@@ -61,7 +61,7 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFra
             else:
                 cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         elif isinstance(have, T.ArrayType) and have.elementType == field.dataType == T.StringType():
-            cols.append(F.to_json(field.name).alias(field.name))
+            cols.append(F.col(field.name))
         else:
             problems.append(
                 f"column {field.name} is {have.simpleString()}, declared {field.dataType.simpleString()}"

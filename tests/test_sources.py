@@ -10,7 +10,7 @@ from joinlens.functions.text import normalized_message
 from joinlens.operators.graph import connected_components
 from joinlens.plans.audit.queries import join_audit
 from joinlens.plans.overview.queries import build_payment_overview
-from joinlens.plans.reports.queries import possible_double_charges
+from joinlens.plans.reports.queries import payment_method_type_mix, possible_double_charges
 from joinlens.sources.schemas import PAYMENT_TABLES, SCHEMAS
 from joinlens.streaming.jobs import replica_upsert_stream
 from joinlens.streaming.keyed import source_tag
@@ -47,7 +47,10 @@ def test_lists_of_payment_methods(spark, sf001, tmp_path):
         if name == "payment_intent":
             rows = rows.withColumn("payment_method_types", F.from_json("payment_method_types", "array<string>"))
         rows.write.parquet(f"{tmp_path}/{name}")
-    assert build_payment_overview(spark, str(tmp_path)).collect() == build_payment_overview(spark, sf001).collect()
+    want = build_payment_overview(spark, sf001).withColumn("payment_method_types", F.from_json("payment_method_types", "array<string>"))
+    assert build_payment_overview(spark, str(tmp_path)).collect() == want.collect()
+    mix = lambda folder: sorted(payment_method_type_mix(spark, folder).collect(), key=str)
+    assert mix(str(tmp_path)) == mix(sf001)
 
 
 def test_double_charges_without_intents(spark, tmp_path):

@@ -210,27 +210,15 @@ def window_straddle_pairs(spark: SparkSession, source: str, start=AUDIT_START, e
     the other to outside it, so both filters reach the scans and neither join
     sees rows that cannot qualify.
     """
-    charges = read_table(spark, source, "charge").select(
-        F.col("id").alias("charge_id"),
-        "payment_intent_id",
-        F.col("created").alias("charge_created"),
-        F.coalesce(in_window("created", start, end), F.lit(False)).alias("_c_in"),
-    )
-    intents = read_table(spark, source, "payment_intent").select(
-        F.col("id").alias("_pi_id"),
-        F.col("created").alias("pi_created"),
-        F.coalesce(in_window("created", start, end), F.lit(False)).alias("_p_in"),
-    )
-    cols = ["charge_id", "payment_intent_id", "charge_created", "pi_created"]
+    charges = read_table(spark, source, "charge").select(F.col("id").alias("charge_id"), "payment_intent_id", "created")
+    intents = read_table(spark, source, "payment_intent").select(F.col("id").alias("payment_intent_id"), "created")
+    inside = in_window("created", start, end)
 
-    def pairs(charge_inside: bool, label: str) -> DataFrame:
-        c = charges.where(F.col("_c_in") == charge_inside)
-        p = intents.where(F.col("_p_in") != charge_inside)
-        return c.join(p, c["payment_intent_id"] == p["_pi_id"], "inner").select(
-            *cols, F.lit(label).alias("side_in_window")
-        )
+    def pairs(c: DataFrame, p: DataFrame, label: str) -> DataFrame:
+        joined = c.withColumnRenamed("created", "charge_created").join(p.withColumnRenamed("created", "pi_created"), "payment_intent_id")
+        return joined.select("charge_id", "payment_intent_id", "charge_created", "pi_created", F.lit(label).alias("side_in_window"))
 
-    return pairs(True, "charge").unionByName(pairs(False, "intent"))
+    return pairs(charges.where(inside), intents.where(~inside), "charge").union(pairs(charges.where(~inside), intents.where(inside), "intent"))
 
 
 def approx_key_overlap(spark: SparkSession, source: str, start=AUDIT_START, end=AUDIT_END, lg_config_k: int = 16) -> DataFrame:

@@ -8,8 +8,9 @@ built-in expressions only.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from joinlens.functions.lists import string_list
@@ -407,23 +408,25 @@ ORPHAN_REFERENCES = (
 
 
 def orphan_references(spark: SparkSession, source: str) -> DataFrame:
-    """References whose target id exists in no row of the referenced table (anti-joins)."""
-    frames = []
-    for ref, child, col, parent, prefix in ORPHAN_REFERENCES:
-        refs = read_table(spark, source, child).select(
-            F.col("id").alias("child_id"), F.col(col).alias("missing_id")
-        ).where(F.col("missing_id").isNotNull())
-        if prefix is not None:
-            refs = refs.where(F.col("missing_id").startswith(prefix))
-        refs = refs.distinct()
-        ids = read_table(spark, source, parent).select(F.col("id").alias("_target"))
-        missing = refs.join(ids, refs["missing_id"] == ids["_target"], "left_anti")
-        frames.append(missing.select(F.lit(ref).alias("reference"), "child_id", "missing_id"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.distinct()
+    """References whose target id exists in no row of the referenced table.
 
+    The distinct ids referred to are looked up first, so a hot id is looked up once; the rows
+    that refer to missing ones follow.
+    """
+    links: dict[str, list[Column]] = {}
+    for reference, child, column, parent, prefix in ORPHAN_REFERENCES:
+        link = F.struct(F.lit(reference).alias("reference"), F.lit(parent).alias("parent"), F.col(column).alias("missing_id"))
+        links.setdefault(child, []).append(link if prefix is None else F.when(F.col(column).startswith(prefix), link))
+    references = reduce(DataFrame.union, (
+        read_table(spark, source, child).select(F.col("id").alias("child_id"), F.inline(F.filter(F.array(*found), lambda x: x["missing_id"].isNotNull())))
+        for child, found in links.items()
+    ))
+    ids = reduce(DataFrame.union, (
+        read_table(spark, source, parent).select(F.lit(parent).alias("parent"), F.col("id").alias("missing_id"))
+        for parent in dict.fromkeys(parent for _, _, _, parent, _ in ORPHAN_REFERENCES)
+    ))
+    missing = references.select("parent", "missing_id").distinct().join(ids, ["parent", "missing_id"], "left_anti")
+    return references.join(missing, ["parent", "missing_id"], "left_semi").select("reference", "child_id", "missing_id").distinct()
 
 
 def heavy_hitter_intents(spark: SparkSession, source: str, counters: int = 1000) -> DataFrame:

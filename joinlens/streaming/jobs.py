@@ -20,13 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from joinlens.checkpoints import checkpointed
+from joinlens.operators.latest import current_state
 from joinlens.plans.common import OVERVIEW_START, checkpoint_path, output_path
 from joinlens.plans.overview.queries import OVERVIEW_COLUMNS, overview_from
 from joinlens.sources.schemas import PAYMENT_TABLES, SCHEMAS
-from joinlens.streaming.keyed import append_batch, read_keyed, read_log, source_tag, upsert_batch
+from joinlens.streaming.changes import tables_of_intents, touched_intents
+from joinlens.streaming.keyed import BATCH_COL, append_batch, newest_rows, read_keyed, read_log, source_tag, upsert_batch
 from joinlens.streaming.sources import replica_stream
 
 ON_TIME_HOURS = 48
+# Keeps streaming state on disk; the default store keeps all of it on the heap.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -96,9 +100,11 @@ def start_dedupe_stream(
 ) -> StreamingQuery:
     """Pass each distinct (id, synced_at) charge row once into a Parquet table.
 
-    The seen pairs live in the streaming state store (checkpointed), and the
+    The seen pairs live on the executors' disks and in the checkpoint, and the
     file sink commits each batch exactly once, so a restart emits nothing twice.
     """
+    spark = spark.newSession()  # the setting below is for this stream alone
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     stream = replica_stream(spark, source, "charge", max_files_per_trigger).dropDuplicates(["id", "synced_at"])
     writer = (
         stream.writeStream.format("parquet")
@@ -162,10 +168,8 @@ def windowed_outcomes(state: DataFrame, duration: str, slide: str | None = None)
     w = F.window("created", duration, slide) if slide else F.window("created", duration)
     s = F.col("status")
     return state.groupBy(w.alias("w")).agg(
-        F.countDistinct("id").cast("long").alias("charges"),
-        F.countDistinct(F.when(s == "succeeded", F.col("id"))).cast("long").alias("succeeded"),
-        F.countDistinct(F.when(s == "failed", F.col("id"))).cast("long").alias("failed"),
-        F.countDistinct(F.when(s == "pending", F.col("id"))).cast("long").alias("pending"),
+        F.count("id").alias("charges"),
+        *(F.count_if(s == outcome).alias(outcome) for outcome in ("succeeded", "failed", "pending")),
     ).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "charges", "succeeded", "failed", "pending"
     )
@@ -309,35 +313,52 @@ def payment_intent_status_changes_stream(
 OVERVIEW_KEY = "payment_intent_id"
 
 
-def refresh_overview(spark: SparkSession, states: dict[str, DataFrame], target: str, start=OVERVIEW_START) -> int:
-    """Upsert the intents whose overview row changed into the keyed overview table at ``target``.
+def _replica_log(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """All versions that the upsert stream of ``table`` stored at ``path``."""
+    log = read_log(spark, path)
+    return spark.createDataFrame([], SCHEMAS[table]).withColumn(BATCH_COL, F.lit(0)) if log is None else log
 
-    The fresh overview is compared with the stored one column by column (NULLs
-    equal); only new or changed rows, plus tombstones for intents that left
-    the overview, are written, as one new version folder.  Returns the number
-    of rows written; a rerun with nothing new writes nothing.
+
+def refresh_overview(spark: SparkSession, states: dict[str, str], target: str, progress: str, start=OVERVIEW_START) -> int:
+    """Bring the keyed overview table at ``target`` up to date and return the number of rows written.
+
+    ``states`` names the folders that the upsert streams of the five tables fill.  The folder
+    ``progress`` records which of their batches the overview covers.  Only payments that later
+    batches touch are computed again, and only rows that differ are written, as one version, with
+    a mark for payments that left the overview.  Progress is recorded last: after a stop in between,
+    the next refresh finds the same payments and no difference.
     """
-    fresh = overview_from(states, start, sort=False)
-    log = read_log(spark, target)
-    stored = None
+    logs = {t: _replica_log(spark, path, t) for t, path in states.items()}
+    newest = {t: batch for t, log in logs.items() if (batch := log.agg(F.max(BATCH_COL)).first()[0]) is not None}
+    covered = read_log(spark, progress)
+    seen = {} if covered is None else {r.table: r.seen for r in covered.groupBy("table").agg(F.max("seen").alias("seen")).collect()}
+    if newest == seen:
+        return 0
+    stored = read_log(spark, target)
+    if seen:
+        intents = checkpointed(touched_intents(logs, seen))
+        tables = tables_of_intents(logs, intents)
+    else:
+        tables = {t: current_state(log.drop(BATCH_COL)) for t, log in logs.items()}
+    row = F.struct(*OVERVIEW_COLUMNS)
+    delta = overview_from(tables, start, sort=False).select(F.col(OVERVIEW_KEY).alias("intent"), row.alias("fresh"))
     version = 0
-    if log is not None:
-        version = log.agg(F.max("batch")).first()[0] + 1
-        stored = read_keyed(spark, target, OVERVIEW_KEY, "_version", OVERVIEW_COLUMNS + ["_version", "_deleted"])
-        stored = stored.where(~F.col("_deleted")).drop("_version", "_deleted")
     if stored is None:
-        delta = fresh.withColumn("_deleted", F.lit(False))
+        delta = delta.withColumn("old", F.lit(None).cast(delta.schema["fresh"].dataType))
     else:
-        same = [fresh[c].eqNullSafe(stored[c]) for c in OVERVIEW_COLUMNS]
-        changed = fresh.join(stored, same, "left_anti").withColumn("_deleted", F.lit(False))
-        gone = stored.join(fresh, stored[OVERVIEW_KEY].eqNullSafe(fresh[OVERVIEW_KEY]), "left_anti").withColumn(
-            "_deleted", F.lit(True)
-        )
-        delta = changed.unionByName(gone)
-    delta = checkpointed(delta.withColumn("_version", F.lit(version).cast("long")))
-    written = delta.count()
+        version = stored.agg(F.max(BATCH_COL)).first()[0] + 1
+        if seen:
+            stored = stored.join(intents.toDF(OVERVIEW_KEY), OVERVIEW_KEY, "left_semi")
+        old = newest_rows(stored, OVERVIEW_KEY, "_version", OVERVIEW_COLUMNS + ["_version", "_deleted"]).where("NOT _deleted")
+        delta = delta.join(old.select(F.col(OVERVIEW_KEY).alias("intent"), row.alias("old")), "intent", "full")
+    changed = delta.where(~F.col("fresh").eqNullSafe(F.col("old"))).select(
+        F.coalesce("fresh", "old").alias("row"), F.col("fresh").isNull().alias("_deleted"), F.lit(version).cast("long").alias("_version")
+    )
+    changed = checkpointed(changed.select("row.*", "_deleted", "_version"))
+    written = changed.count()
     if written:
-        append_batch(delta, version, target)
+        append_batch(changed, version, target)
+    spark.createDataFrame(list(newest.items()), "table string, seen long").coalesce(1).write.mode("append").parquet(progress)
     return written
 
 
@@ -357,14 +378,14 @@ def maintain_overview(
     start=OVERVIEW_START,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Drain the five replica streams into current-state tables, then upsert changed overview rows."""
+    """Drain the five replica streams into current-state tables, then refresh the payments they touch."""
     states = {}
     for table in PAYMENT_TABLES:
         target, checkpoint = _folders(spark, f"{job}_{table}", source)
         _drain(start_upsert_stream(spark, source, table, target, checkpoint, None, max_files_per_trigger))
-        states[table] = current_from_stream(spark, target, table)
-    overview_target, _ = _folders(spark, f"{job}_overview", source)
-    refresh_overview(spark, states, overview_target, start)
+        states[table] = target
+    overview_target, progress = _folders(spark, f"{job}_overview", source)
+    refresh_overview(spark, states, overview_target, progress, start)
     return read_overview(spark, overview_target)
 
 

@@ -51,13 +51,8 @@ def read_log(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def read_keyed(
-    spark: SparkSession, path: str, key, version: str, columns: Sequence[str] | None = None
-) -> DataFrame | None:
-    """The keyed table: per key, its newest stored row (``columns`` in order)."""
-    log = read_log(spark, path)
-    if log is None:
-        return None
+def newest_rows(log: DataFrame, key, version: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per key, the newest of the stored rows ``log`` (``columns`` in order)."""
     cols = list(columns) if columns is not None else [c for c in log.columns if c != BATCH_COL]
     keys = _keys(key)
     order = [version] + [c for c in cols if c not in keys and c != version]
@@ -65,6 +60,14 @@ def read_keyed(
     return latest.select(*cols)
 
 
+def read_keyed(
+    spark: SparkSession, path: str, key, version: str, columns: Sequence[str] | None = None
+) -> DataFrame | None:
+    """The keyed table at ``path``, or None before its first batch."""
+    log = read_log(spark, path)
+    return None if log is None else newest_rows(log, key, version, columns)
+
+
 def upsert_batch(batch: DataFrame, batch_id: int, path: str, key, version: str) -> None:
     """Merge one micro-batch into the keyed table at ``path``."""
     keys = _keys(key)

@@ -8,12 +8,16 @@ import os
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from joinlens.operators.latest import current_state
 from joinlens.plans.common import sql_text
 from joinlens.plans.overview.queries import overview_from
+from joinlens.sources.schemas import PAYMENT_TABLES, SCHEMAS
 from joinlens.sources.tables import read_table
 from joinlens.streaming import jobs
+from joinlens.streaming.changes import touched_intents
+from tests.fixtures import GOLDEN, ts, write_tables
 from tests.oracle import assert_same_rows, duckdb_views
 
 STREAM_QUERIES = [
@@ -159,3 +163,34 @@ def test_retry_sessions_equal_brute_force_across_hours(spark):
     want = _brute_sessions(rows)
     assert got == want
     assert sum(1 for g in got if g[0] == "pi_hot") > 1
+
+
+def test_refresh_computes_only_touched_payments(spark, tmp_path):
+    # Made-up deliveries: first all tables, then one refund, then a charge that moves to another payment.
+    source, states = str(tmp_path), {}
+    write_tables(spark, source, GOLDEN)
+
+    def deliver(table, **row):
+        rows = [tuple((row | {"synced_at": ts("2025-06-01")}).get(c) for c in SCHEMAS[table].fieldNames())]
+        spark.createDataFrame(rows, SCHEMAS[table]).coalesce(1).write.mode("append").parquet(f"{source}/{table}.parquet")
+
+    def refresh():
+        for table in PAYMENT_TABLES:
+            states[table] = f"{source}/states/{table}"
+            jobs.start_upsert_stream(spark, source, table, states[table], f"{source}/progress/{table}").awaitTermination()
+        logs = {t: spark.read.parquet(path) for t, path in states.items()}
+        seen = {} if not os.path.exists(f"{source}/seen") else {r.table: r.seen for r in spark.read.parquet(f"{source}/seen").groupBy("table").agg(F.max("seen").alias("seen")).collect()}
+        touched = {r.id for r in touched_intents(logs, seen).collect()}
+        written = jobs.refresh_overview(spark, states, f"{source}/overview", f"{source}/seen")
+        current = {t: current_state(log.drop("batch")) for t, log in logs.items()}
+        assert jobs.read_overview(spark, f"{source}/overview").collect() == overview_from(current).collect()
+        return touched, written
+
+    assert refresh()[1] == 5
+    deliver("refund", id="re_9", charge_id="ch_6", created=ts("2025-01-01"), amount=1, status="succeeded")
+    assert refresh() == ({"pi_6"}, 1)
+    deliver("charge", id="ch_6", payment_intent_id="pi_3", created=ts("2024-12-01"), amount=6000, status="failed")
+    assert refresh() == ({"pi_3", "pi_6"}, 2)
+    assert refresh() == (set(), 0)
+    deliver("payment_intent", id="pi_5", created=ts("2024-01-01"), amount=5000, status="succeeded")
+    assert refresh() == ({"pi_5"}, 1)

@@ -1,72 +1,21 @@
-"""Bounded-memory frequency sketches.
-
-:func:`heavy_hitters` finds the keys that hold at least a given share of all
-rows without shuffling one row per distinct key.  Every task keeps a
-Misra-Gries summary of at most ``counters`` keys (decrementing all counters
-when it overflows), so the only data that crosses the network is
-``counters`` rows per task.  The summaries are merged by summing per key.
-
-Guarantee (mergeable summaries): an estimate never exceeds the true count and
-falls short of it by at most ``N / (counters + 1)``, where ``N`` is the number
-of rows, NULL keys included.
-"""
+"""Bounded-memory frequency sketches."""
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SUMMARY_SCHEMA = "key string, estimate long, rows long"
-
-
-def _summarise(counters: int):
-    """Per-task Misra-Gries summariser for ``mapInPandas``.
-
-    Everything it needs is defined inside, so executors can run it without
-    importing this package.
-    """
-
-    def prune(counts: dict) -> None:
-        # Keep at most `counters` keys by subtracting the (counters+1)-th largest count.
-        if len(counts) <= counters:
-            return
-        cut = sorted(counts.values(), reverse=True)[counters]
-        for k in [k for k, v in counts.items() if v <= cut]:
-            del counts[k]
-        for k in counts:
-            counts[k] -= cut
-
-    def run(batches):
-        import pandas as pd
-
-        counts: dict = {}
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            for key, n in batch["key"].dropna().value_counts().items():
-                counts[key] = counts.get(key, 0) + int(n)
-            prune(counts)
-        keys = list(counts)
-        out = pd.DataFrame({"key": keys, "estimate": [counts[k] for k in keys], "rows": [0] * len(keys)})
-        # One extra row carries this task's row count (NULL keys included).
-        tail = pd.DataFrame({"key": [None], "estimate": [0], "rows": [rows]})
-        yield pd.concat([out, tail]).astype({"estimate": "int64", "rows": "int64"})
-
-    return run
-
 
-def heavy_hitters(df: DataFrame, key: str, min_share: float, counters: int = 1000) -> DataFrame:
-    """Keys whose estimated row count reaches ``min_share`` of all rows, with the estimate.
+def heavy_hitters(df: DataFrame, key: str, min_share: float, counters: int = 10_000) -> DataFrame:
+    """Keys whose estimated row count reaches ``min_share`` of all rows, NULL keys included in the total.
 
-    Columns: ``key``, ``estimate`` and ``total_rows``.  Keys with a true share
-    of at least ``min_share + 1/(counters+1)`` are always reported; a reported
-    key's true share is at least its estimated share.
+    Columns: ``key``, ``estimate`` and ``total_rows``.  One pass keeps a frequent-items sketch of
+    at most ``counters`` keys per task, so no row per distinct key is shuffled.  An estimate is off
+    by at most ``3.5 / counters`` of all rows, and exact while there are no more keys than counters.
     """
-    summaries = df.select(F.col(key).cast("string").alias("key")).mapInPandas(
-        _summarise(counters), _SUMMARY_SCHEMA
-    )
-    merged = summaries.groupBy("key").agg(F.sum("estimate").alias("estimate"), F.sum("rows").alias("rows"))
-    # The row count enters as a scalar subquery, evaluated once.
-    total = merged.agg(F.sum("rows")).scalar()
-    candidates = merged.where(F.col("key").isNotNull()).select("key", "estimate", total.alias("total_rows"))
-    return candidates.where(F.col("estimate") >= F.col("total_rows") * F.lit(min_share))
+    most = min(counters, ceil(2 / min_share))  # no more keys can reach the share
+    sketch = F.expr(f"approx_top_k(key, {most}, {counters}) FILTER (WHERE key IS NOT NULL)")
+    found = df.select(F.col(key).cast("string").alias("key")).agg(sketch.alias("top"), F.count(F.lit(1)).alias("total_rows"))
+    return found.select(F.inline("top").alias("key", "estimate"), "total_rows").where(F.col("estimate") >= F.col("total_rows") * min_share)

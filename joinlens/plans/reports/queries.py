@@ -17,6 +17,7 @@ from joinlens.functions.lists import string_list
 from joinlens.functions.text import normalized_code, normalized_message
 from joinlens.functions.time import utc_date, utc_instant
 from joinlens.operators.latest import current_state
+from joinlens.operators.sketches import heavy_hitters
 from joinlens.sources.tables import read_table
 
 
@@ -429,19 +430,14 @@ def orphan_references(spark: SparkSession, source: str) -> DataFrame:
     return references.join(missing, ["parent", "missing_id"], "left_semi").select("reference", "child_id", "missing_id").distinct()
 
 
-def heavy_hitter_intents(spark: SparkSession, source: str, counters: int = 1000) -> DataFrame:
+def heavy_hitter_intents(spark: SparkSession, source: str, counters: int = 10_000) -> DataFrame:
     """Intent ids holding about one percent or more of all charge rows, in one bounded-memory pass.
 
-    A Misra-Gries summary with ``counters`` counters per task underestimates a
-    count by at most N/(counters+1) (0.1% of N for 1000 counters).  Reporting
-    estimates of at least 0.75% of N therefore includes every id with 1% or
-    more and excludes every id below 0.75%.
+    With 10,000 counters an estimate is off by at most 0.035% of all rows.  Reporting estimates of
+    at least 0.75% therefore includes every id with 1% or more and none below 0.7%.
     """
-    from joinlens.operators.sketches import heavy_hitters
-
-    charges = read_table(spark, source, "charge")
-    hits = heavy_hitters(charges, "payment_intent_id", min_share=0.0075, counters=counters)
-    return hits.select(F.col("key").alias("payment_intent_id"), F.col("estimate").cast("long").alias("approx_rows"))
+    hits = heavy_hitters(read_table(spark, source, "charge"), "payment_intent_id", min_share=0.0075, counters=counters)
+    return hits.select(F.col("key").alias("payment_intent_id"), F.col("estimate").alias("approx_rows"))
 
 
 def linked_payment_groups(spark: SparkSession, source: str) -> DataFrame:

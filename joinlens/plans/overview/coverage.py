@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from joinlens.checkpoints import checkpointed
 from joinlens.functions.text import normalized_code
 from joinlens.functions.time import since
 from joinlens.operators.latest import latest_per_key
@@ -22,9 +23,11 @@ def _tally(rows: DataFrame, table: str, fate: Column, n: Column | int = 1, amoun
     )
 
 
-def _superseded(latest: DataFrame, table: str) -> DataFrame:
-    """Takes the latest rows off the rows that :func:`_tally` counted as not latest."""
-    return _tally(latest, table, F.lit("not_latest"), -1, -F.col("amount"))
+def _tally_latest(latest: DataFrame, table: str, fate: Column) -> DataFrame:
+    """Counts latest rows under their own ``fate`` and takes them off those counted as not latest."""
+    counted = F.array(*(F.struct(f.alias("fate"), F.lit(n).alias("n")) for f, n in ((fate, 1), (F.lit("not_latest"), -1))))
+    rows = latest.select("currency", "amount", F.inline(counted))
+    return _tally(rows, table, F.col("fate"), F.col("n"), F.col("n") * F.col("amount"))
 
 
 def overview_coverage(spark: SparkSession, source: str, start=OVERVIEW_START) -> DataFrame:
@@ -42,13 +45,12 @@ def overview_coverage(spark: SparkSession, source: str, start=OVERVIEW_START) ->
         "payment_intent_id", RECENCY,
     )
     known = intents.where(~old).select(F.col("id").alias("intent")).distinct()
-    latest = latest.join(known, F.col("payment_intent_id") == F.col("intent"), "left")
+    latest = checkpointed(latest.join(known, F.col("payment_intent_id") == F.col("intent"), "left"))
     shown = latest.where("intent IS NOT NULL").select(F.col("id").alias("shown_charge")).distinct()
     parts = [
         _tally(intents, "payment_intent", F.when(old, "before_start").otherwise("shown")),
         _tally(charges, "charge", F.when(old, "before_start").when(F.col("payment_intent_id").isNull(), "no_intent_id").otherwise("not_latest")),
-        _superseded(latest, "charge"),
-        _tally(latest, "charge", F.when(F.col("intent").isNull(), "intent_missing").otherwise("shown")),
+        _tally_latest(latest, "charge", F.when(F.col("intent").isNull(), "intent_missing").otherwise("shown")),
     ]
     visible = F.when(F.col("shown_charge").isNull(), "charge_not_shown").otherwise("shown")
     for table in ("refund", "dispute"):
@@ -56,8 +58,7 @@ def overview_coverage(spark: SparkSession, source: str, start=OVERVIEW_START) ->
         newest = latest_per_key(rows.where(~old).select("charge_id", *RECENCY, "amount", "currency"), "charge_id", RECENCY)
         parts += [
             _tally(rows, table, F.when(old, "before_start").otherwise("not_latest")),
-            _superseded(newest, table),
-            _tally(newest.join(shown, F.col("charge_id") == F.col("shown_charge"), "left"), table, visible),
+            _tally_latest(newest.join(shown, F.col("charge_id") == F.col("shown_charge"), "left"), table, visible),
         ]
     reserved = F.col("type").isNull() | (F.col("type") == EXCLUDED_TYPE)
     booked = ledger.where(~old & ~reserved).groupBy("source", "currency").agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))

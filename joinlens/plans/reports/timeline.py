@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from joinlens.checkpoints import checkpointed
 from joinlens.functions.text import normalized_code
 from joinlens.plans.reports.queries import current
 
@@ -22,7 +23,7 @@ def payment_timeline(spark: SparkSession, source: str) -> DataFrame:
     events is spread over many tasks.
     """
     fields = ["created", "status", "amount", "currency"]
-    charges = current(spark, source, "charge", [*fields, "payment_intent_id"]).withColumnRenamed("payment_intent_id", "intent")
+    charges = checkpointed(current(spark, source, "charge", [*fields, "payment_intent_id"]).withColumnRenamed("payment_intent_id", "intent"))
     owners = charges.select(F.col("id").alias("owner"), "intent").where("intent IS NOT NULL")
     events = {
         "payment_intent": current(spark, source, "payment_intent", fields).withColumn("intent", F.col("id")),
@@ -40,7 +41,7 @@ def payment_timeline(spark: SparkSession, source: str) -> DataFrame:
     for place, kind in enumerate(EVENT_KINDS):
         net = F.col("net") if kind == "balance_transaction" else F.lit(0).cast("long")
         parts.append(events[kind].select("intent", F.lit(place).alias("place"), "id", "created", "status", "amount", normalized_code("currency").alias("money"), net.alias("net")))
-    history = reduce(DataFrame.union, parts).withColumn("hour", F.floor(F.unix_seconds("created") / 3600))
+    history = checkpointed(reduce(DataFrame.union, parts).withColumn("hour", F.floor(F.unix_seconds("created") / 3600)))
 
     hours = history.groupBy("intent", "hour", "money").agg(F.count("*").alias("n"), F.sum("net").alias("hour_net"))
     earlier = lambda *keys: Window.partitionBy(*keys).orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)

@@ -1,8 +1,8 @@
 """Main text of web pages, by comparing each page with its neighbour on the same host.
 
-Pages of a site are sorted by URL path, and each is compared with the one before it: lines
-that both have, found by their longest common subsequence, belong to the site and are
-deleted.  Markup decides where it is plain: menus, headers, footers, sidebars, forms, adverts,
+Pages of a site are sorted by URL path, and each is compared with the nearest one before it
+that isn't a copy of it: lines that both have, found by their longest common subsequence,
+belong to the site and are deleted.  Markup decides where it is plain: menus, headers, footers, sidebars, forms, adverts,
 notices and comments always go, and what stands inside an article always stays, even
 if a neighbour quotes it.
 """
@@ -139,40 +139,64 @@ def common_lines(a: list, b: list) -> set[int]:
     return found
 
 
-def previous_pages(pages: DataFrame) -> DataFrame:
-    """``(page_id, neighbour)``: the page before each page ``(page_id, host, path)`` by path on its host; the first has its next.
+def _next(before: tuple, page: tuple) -> tuple:
+    """``page`` as ``(host, digest, page_id, other)``, where ``before`` is the page sorted before it, in the same form.
 
-    Pages are sorted over the whole cluster, so a host of any size is shared by many tasks; only the
-    last page of each task is passed on to the next one.
+    ``other`` is the last earlier page on the host with another digest, or None.
     """
-    ordered = checkpointed(pages.select("host", "path", "page_id").sort("host", "path", "page_id"))
-    types = {f.name: f.dataType.simpleString() for f in ordered.schema}
+    host, digest, last, other = before
+    return (*page[:3], None if host != page[0] else other if digest == page[1] else last)
+
+
+def earlier_pages(pages: DataFrame, descending: bool = False) -> DataFrame:
+    """``(page_id, neighbour)``: the last page before each page ``(page_id, host, path, digest)`` by path on its host with another digest.
+
+    Pages without one are left out.  Pages are sorted over the whole cluster, so a host of any size, or
+    any number of copies, is shared by many tasks; only the end of each task is passed on to the next one.
+    """
+    order = [F.desc(c) if descending else F.asc(c) for c in ("host", "path", "page_id")]
+    ordered = checkpointed(pages.select("host", "path", "page_id", "digest").sort(*order))
+    kind = ordered.schema["page_id"].dataType.simpleString()
+    start = (None,) * 4
+
+    def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+        return zip(*(batch[c].to_pylist() for c in ("host", "digest", "page_id")), strict=True)
 
     def last(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = None
+        end, alike, of = start, True, None
         for batch in batches:
-            end = batch.slice(batch.num_rows - 1) if batch.num_rows else end
-        if end is not None:
-            yield end.append_column("task", pa.array([_task()], pa.int32())).select(["task", "host", "page_id"])
-
-    ends = {r.task: (r.host, r.page_id) for r in ordered.mapInArrow(last, f"task int, host string, page_id {types['page_id']}").collect()}
+            of = batch["page_id"].type
+            for page in rows(batch):
+                alike = alike and end[:2] in (page[:2], start[:2])
+                end = _next(end, page)
+        if end != start:
+            columns = zip((_task(), *end, alike), (pa.int32(), pa.string(), pa.int64(), of, of, pa.bool_()), strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in columns], ["task", "host", "digest", "page_id", "other", "alike"])
+
+    ends = ordered.mapInArrow(last, f"task int, host string, digest long, page_id {kind}, other {kind}, alike boolean").collect()
+    before, begins = start, {}
+    for task, *end, alike in sorted(ends, key=lambda r: r.task):
+        begins[task] = before
+        # If all pages of a task are copies, the page that differs is in an earlier task.
+        before = _next(before, tuple(end)) if alike else tuple(end)
 
     def paired(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = ends.get(max((t for t in ends if t < _task()), default=-1), (None, None))
+        at = begins.get(_task(), start)
         for batch in batches:
-            hosts, ids = batch["host"].to_pylist(), batch["page_id"].to_pylist()
-            rows = []
-            for host, page in zip(hosts, ids, strict=True):
-                if host == before[0]:
-                    rows.append((page, before[1]))
-                before = host, page
-            a, b = zip(*rows, strict=True) if rows else ((), ())
-            kind = batch["page_id"].type
-            yield pa.RecordBatch.from_arrays([pa.array(a, kind), pa.array(b, kind)], ["page_id", "neighbour"])
+            found = []
+            for page in rows(batch):
+                at = _next(at, page)
+                found.append(at[3])
+            out = pa.RecordBatch.from_arrays([batch["page_id"], pa.array(found, batch["page_id"].type)], ["page_id", "neighbour"])
+            yield out.filter(out["neighbour"].is_valid())
+
+    return checkpointed(ordered.mapInArrow(paired, f"page_id {kind}, neighbour {kind}"))
+
 
-    pairs = checkpointed(ordered.mapInArrow(paired, f"page_id {types['page_id']}, neighbour {types['page_id']}"))
-    first = pairs.select(F.col("neighbour").alias("page_id"), F.col("page_id").alias("neighbour")).join(pairs.select("page_id"), "page_id", "left_anti")
-    return pairs.unionByName(first)
+def different_pages(pages: DataFrame) -> DataFrame:
+    """``(page_id, neighbour)``: the nearest page with another digest before each page on its host, or after it if there is none before."""
+    earlier = earlier_pages(pages)
+    return earlier.unionByName(earlier_pages(pages, descending=True).join(earlier.select("page_id"), "page_id", "left_anti"))
 
 
 def _task() -> int:
@@ -195,12 +219,13 @@ def _parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for html, url in zip(batch["html"], batch["url"].to_pylist(), strict=True):
             lines = page_lines(html.as_py() or "")
             loose = [xxhash.xxh64_intdigest(t) >> 1 for t, kind in lines if kind == LOOSE]
-            rows.append((*_site(url), [t for t, _ in lines], [k for _, k in lines], loose))
-        columns = zip(*rows, strict=True) if rows else [()] * 5
-        kinds = [pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int32()), pa.list_(pa.int64())]
+            texts = [t for t, _ in lines]
+            rows.append((*_site(url), texts, [k for _, k in lines], loose, xxhash.xxh64_intdigest("\n".join(texts)) >> 1))
+        columns = zip(*rows, strict=True) if rows else [()] * 6
+        kinds = [pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.int64()]
         yield pa.RecordBatch.from_arrays(
             [batch["page_id"], batch["url"], *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
-            ["page_id", "url", "host", "path", "lines", "kinds", "loose"],
+            ["page_id", "url", "host", "path", "lines", "kinds", "loose", "digest"],
         )
 
 
@@ -225,13 +250,16 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     kind = pages.schema["page_id"].dataType.simpleString()
     parsed = pages.select("page_id", "url", "html").mapInArrow(
-        _parsed, f"page_id {kind}, url string, host string, path string, lines array<string>, kinds array<int>, loose array<long>"
+        _parsed, f"page_id {kind}, url string, host string, path string, lines array<string>, kinds array<int>, loose array<long>, digest long"
     )
     # Only pages with loose lines have something to compare.  Pages are parsed again later, which
     # takes less than storing their lines.
-    loose = checkpointed(parsed.where(F.size("loose") > 0).select("page_id", "host", "path", "loose"))
+    loose = checkpointed(parsed.where(F.size("loose") > 0).select("page_id", "host", "path", "loose", "digest"))
     others = loose.select(F.col("page_id").alias("neighbour"), F.col("loose").alias("other"))
-    compared = previous_pages(loose).join(others, "neighbour").select("page_id", "other")
+    # Many copies can have one neighbour, so they are joined with it in groups.
+    group = F.pmod(F.xxhash64("page_id"), F.lit(256)).alias("part")
+    groups = different_pages(loose).groupBy("neighbour", group).agg(F.collect_list("page_id").alias("page_ids"))
+    compared = groups.join(others, "neighbour").select(F.explode("page_ids").alias("page_id"), "other")
     rows = parsed.join(compared, "page_id", "left").select("page_id", "url", "lines", "kinds", "loose", "other")
     return rows.mapInArrow(_cleaned, f"page_id {kind}, url string, text string, n_chars long")
 

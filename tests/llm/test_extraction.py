@@ -35,3 +35,15 @@ def test_neighbours_lose_shared_lines(spark):
     assert all(got[i] == f"Text {i}" for i in range(40))
     assert got[50] == "Welcome\nText 1\nCall us" and got[51] == got[52] == "" and got[53] == got[54] == "same"
     assert main_text(pages.limit(0)).count() == 0
+
+
+def test_copies_keep_their_text(spark):
+    page = lambda k: f"<div>Welcome</div><div>Text {k}</div>"
+    copies = ["http://a.example.com/1", "https://a.example.com/1", "http://www.a.example.com/1", "http://a.example.com/1?from=mail", "http://a.example.com/1#top"]
+    rows = [(i, f"{copies[i % 5]}{i // 5 or ''}", page("one")) for i in range(40)]
+    rows += [(50, "http://a.example.com/2", page("two")), (51, "http://a.example.com/2?x", page("two")), (52, "http://a.example.com/3", page("three"))]
+    rows += [(60 + i, f"http://b.example.com/?id={i}", page("alone")) for i in range(3)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text(pages.repartition(7)).collect()}
+    assert all(got[i] == "Text one" for i in range(40)) and got[50] == got[51] == "Text two" and got[52] == "Text three"
+    assert all(got[60 + i] == "Welcome\nText alone" for i in range(3))

@@ -3,8 +3,9 @@
 Pages of a site are sorted by URL path, and each is compared with the nearest one before it
 that isn't a copy of it: lines that both have, found by their longest common subsequence,
 belong to the site and are deleted.  Markup decides where it is plain: menus, headers, footers, sidebars, forms, adverts,
-notices and comments always go, and what stands inside an article always stays, even
-if a neighbour quotes it.
+notices and comments go, and the other text of an article stays, even if a neighbour quotes
+it.  Class names and forms also stand on wrappers of whole pages, so an article or main
+element inside them counts as such.
 """
 
 from __future__ import annotations
@@ -24,20 +25,32 @@ from joinlens.checkpoints import checkpointed
 
 # Elements that are no text of the page, or never part of its main text.
 UNREAD = {"script", "style", "noscript", "template", "head", "svg", "iframe", "object", "canvas"}
-ASIDE = {"nav", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu"}
+ASIDE = {"nav", "footer", "aside", "button", "select", "textarea", "dialog", "menu"}
+# Parts of a whole page: a form around one of them is no form to fill in but wraps the page.
+PAGE_PARTS = {"nav", "header", "footer", "aside", "main", "article", "h1"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
-# Words in class, id and role that name parts beside the main text.
+# Whole names in class, id and role of parts beside the main text.  Names such as has-sidebar or article-header say something else.
 NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|respond|sidebar|menu|nav\w*|breadcrumbs?|footer|header|cookies?"
-    r"|consent|gdpr|notices?|newsletter|subscribe|popup|modal|share|social|related|widget|complementary|contentinfo|search)(?:$|[\s_-])",
+    r"(?:(?:site|global|main|primary|secondary|top)[_-])?"
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|respond|sidebar|menu|nav\w*|breadcrumbs?|footer|header|cookies?"
+    r"|consent|gdpr|notices?|newsletter|subscribe|popup|modal|share|social|related|widget|complementary|contentinfo|search)"
+    r"(?:[_-](?:area|articles|banner|bar|block|body|box|buttons|form|icons|links|list|menu|notice|posts|slot|unit|\d+))?",
     re.I,
 )
 BLANK = re.compile(r"\s+")
 KEEP, LOOSE = 1, 0
+# Why a place is left out: for the name of an element around it, which an article inside overrules, or for good.
+NAMED, GONE = 1, 2
+
+
+def named_aside(attrs: list[tuple[str, str | None]], kept: bool) -> bool:
+    """Whether an element's names say that it is beside the main text; the header of an article (``kept``) belongs to it."""
+    names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).split()
+    return any(NAMES.fullmatch(x) and not (kept and "header" in x.lower()) for x in names)
 
 
 class PageLines(HTMLParser):
@@ -46,13 +59,16 @@ class PageLines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int]] = []
-        self.open: list[tuple[str, bool, bool]] = []
+        self.open: list[tuple[str, int, str]] = []
         self.words: list[str] = []
+        # How many elements and lines came before the open form, if there is one that doesn't wrap the page.
+        self.form: tuple[int, int] | None = None
+        self.form_lines: list[tuple[str, int]] = []
 
     @property
-    def state(self) -> tuple[bool, bool]:
-        """Whether the place is boilerplate, and whether it is in an article."""
-        return self.open[-1][1:] if self.open else (False, False)
+    def state(self) -> tuple[int, str]:
+        """Why the place is left out (0 if it isn't), and the article or main element that it is in."""
+        return self.open[-1][1:] if self.open else (0, "")
 
     def end_line(self) -> None:
         text = BLANK.sub(" ", "".join(self.words)).strip()
@@ -69,10 +85,22 @@ class PageLines(HTMLParser):
             return
         if tag == "p" and self.open and self.open[-1][0] == "p":
             self.open.pop()
-        skipped, article = self.state
-        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        beside = tag in UNREAD or tag in ASIDE or (tag == "header" and not article) or (tag not in ("html", "body", "article", "main") and bool(NAMES.search(named)))
-        self.open.append((tag, skipped or beside, article or tag in ("article", "main")))
+        if tag in PAGE_PARTS:
+            self.form = None
+        elif tag == "form" and self.form is None:
+            self.form = len(self.open), len(self.lines)
+        skipped, inside = self.state
+        named = tag not in ("html", "body") and named_aside(attrs, bool(inside))
+        if tag in UNREAD or tag in ASIDE or (tag == "header" and not inside):
+            skipped = GONE
+        elif tag in ("article", "main"):
+            # Comments and teasers can be articles too: by their own name, or inside another article.
+            if skipped == NAMED and inside != "article" and not (tag == "article" and named):
+                skipped = 0
+            inside = inside if inside == "article" else tag
+        elif named:
+            skipped = max(skipped, NAMED)
+        self.open.append((tag, skipped, inside))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -86,10 +114,18 @@ class PageLines(HTMLParser):
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:
                 del self.open[k:]
+                self.end_form()
                 return
             if tag in INLINE and self.open[k][0] not in INLINE:
                 return
 
+    def end_form(self) -> None:
+        """Leave out the lines of the form if it is closed."""
+        if self.form and len(self.open) <= self.form[0]:
+            self.form_lines += self.lines[self.form[1] :]
+            del self.lines[self.form[1] :]
+            self.form = None
+
     def handle_data(self, data: str) -> None:
         if not self.state[0]:
             self.words.append(data)
@@ -100,7 +136,10 @@ def page_lines(html: str) -> list[tuple[str, int]]:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    return parser.lines
+    parser.open = []
+    parser.end_form()
+    # A page with no other text is wrapped in its form.
+    return parser.lines or parser.form_lines
 
 
 def common_lines(a: list, b: list) -> set[int]:

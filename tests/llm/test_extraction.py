@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from joinlens.llm.extraction import common_lines, main_text, page_lines
 
 
@@ -25,6 +27,25 @@ def test_lines_of_a_page():
     assert [t for t, _ in page_lines(html)] == ["Title & more", "one two", "three <x>", "four"]
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<div class='content has-sidebar'><article><p>text</p></article></div>",
+        "<div class='content sidebar'><main><p>text</p></main></div>",
+        "<main><div class='widget'><article>text</article></div><div id=comments><article class='comment-body'>first!</article></div></main>",
+        "<form><nav>menu</nav><article>text</article><input><button>go</button></form>",
+        "<form id=page><header>site</header><div>text</div><footer>end</footer></form>",
+        "<form><input type=hidden><div>text</div></form>",
+        "<article><div class='article-header'><h1>text</h1></div><div class='share-buttons'>share</div></article>",
+        "<article><div class='header'><h1>text</h1></div><form><p>Name</p><label>mail</label></form></article>",
+        "<div class='site-header'>site</div><p>text</p><aside><article>teaser</article></aside><form><p>name",
+        "<template><article>unseen</article></template><div>text</div><ul class='nav-menu'><li>home</ul>",
+    ],
+)
+def test_wrappers_keep_the_main_text(html):
+    assert [t for t, _ in page_lines(f"<html><body class='no-comments'>{html}")] == ["text"]
+
+
 def test_neighbours_lose_shared_lines(spark):
     page = lambda k: f"<div>Welcome</div><div>Text {k}</div><div>Call us</div>"
     rows = [(i, f"http://a.example.com/x/{i:03}", page(i)) for i in range(40)]

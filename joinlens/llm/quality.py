@@ -3,7 +3,8 @@
 For each language a reference is summed over all documents: how often each class of
 characters and each common word occurs.  A document is compared with the reference by the
 Jensen-Shannon distance.  A few words can't show a distribution, so there is a least length,
-and short documents are allowed a wider distance.
+and short documents and references of few words are allowed a wider distance.  A document
+without a language is held to the nearest reference.
 """
 
 from __future__ import annotations
@@ -24,8 +25,6 @@ SYMBOL = re.compile(r"[#*$%&|<>]")
 LOWER, UPPER, LETTER, DIGIT, SPACE, LINE, SENTENCE, MARK = range(8)
 WORD_BUCKETS = 1 << 13
 COMMON_WORDS = 40
-# Languages whose documents have fewer words than this in all are held to the reference of all languages.
-REFERENCE_WORDS = 5_000
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
 
@@ -81,38 +80,68 @@ def _language_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Per language its character classes, the buckets of its common words, and their counts with all others last.
 
-    ``""`` has the sums of all languages.  Only the common words of languages with enough
-    documents leave the cluster.
+    ``""`` has the sums of the documents without a language.  Only the common words of each
+    language leave the cluster.
     """
     rows = docs.select("text", F.coalesce("lang", F.lit("")).alias("lang"))
     counts = rows.mapInArrow(_language_counts, "lang string, cell long, n long").groupBy("lang", "cell").agg(F.sum("n").alias("n"))
-    counts = counts.groupBy("cell").agg(F.collect_list(F.struct("lang", "n")).alias("langs"), F.sum("n").alias("n"))
-    counts = counts.select("cell", F.explode(F.concat(F.filter("langs", lambda x: x["lang"] != ""), F.array(F.struct(F.lit("").alias("lang"), "n")))).alias("x"))
-    word = F.when(F.col("cell") < WORD_BUCKETS, F.struct(F.col("x.n").alias("n"), "cell"))
-    classes = F.collect_list(F.when(F.col("cell") >= WORD_BUCKETS, F.struct("cell", F.col("x.n").alias("n"))))
-    summed = counts.groupBy("x.lang").agg(
+    word = F.when(F.col("cell") < WORD_BUCKETS, F.struct("n", "cell"))
+    classes = F.collect_list(F.when(F.col("cell") >= WORD_BUCKETS, F.struct("cell", "n")))
+    summed = counts.groupBy("lang").agg(
         F.slice(F.reverse(F.array_sort(F.collect_list(word))), 1, COMMON_WORDS).alias("common"),
         F.sum(word["n"]).alias("n_words"),
         classes.alias("classes"),
     )
     out = {}
-    for row in summed.where((F.col("n_words") >= REFERENCE_WORDS) | (F.col("lang") == "")).collect():
+    for row in summed.where("n_words > 0").collect():
         characters = np.zeros(8)
         for cell, n in row.classes:
             characters[cell - WORD_BUCKETS] = n
         common = np.array([n for n, _ in row.common], float)
-        out[row.lang] = characters, np.array([cell for _, cell in row.common], int), np.append(common, (row.n_words or 0) - common.sum())
+        out[row.lang] = characters, np.array([cell for _, cell in row.common], int), np.append(common, row.n_words - common.sum())
     return out
 
 
-def jensen_shannon(a: np.ndarray, b: np.ndarray) -> float:
-    """Distance of two histograms, from 0 (same shares) to 1 (nothing in common); 0 if one is empty."""
-    if not a.sum() or not b.sum():
-        return 0.0
-    p, q = a / a.sum(), b / b.sum()
+def jensen_shannon(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Distances of histograms in the last axis, from 0 (same shares) to 1 (nothing in common); 0 if one is empty."""
+    sums = a.sum(-1, keepdims=True), b.sum(-1, keepdims=True)
+    p, q = a / np.maximum(sums[0], 1), b / np.maximum(sums[1], 1)
     m = (p + q) / 2
-    part = lambda x: (x[x > 0] * np.log2(x[x > 0] / m[x > 0])).sum()
-    return float(np.sqrt(max((part(p) + part(q)) / 2, 0.0)))
+    part = lambda x: (x * np.log2(np.where(x > 0, x, 1) / np.where(x > 0, m, 1))).sum(-1)
+    return np.sqrt(np.maximum((part(p) + part(q)) / 2, 0)) * ((sums[0] > 0) & (sums[1] > 0))[..., 0]
+
+
+class References:
+    """The references of all languages as rows of arrays, to compare a text with one or all of them.
+
+    The sums of documents without a language are a reference only if there is no other.
+    """
+
+    def __init__(self, references: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]):
+        references = {lang: x for lang, x in references.items() if lang} or references
+        self.rows = {lang: slice(i, i + 1) for i, lang in enumerate(references)}
+        self.characters = np.array([x for x, *_ in references.values()]).reshape(-1, 8)
+        # Languages with fewer common words are filled up with a bucket that no word has.
+        self.common = np.full((len(references), COMMON_WORDS), WORD_BUCKETS)
+        self.counts = np.zeros((len(references), COMMON_WORDS + 1))
+        for i, (_, common, counts) in enumerate(references.values()):
+            self.common[i, : len(common)] = common
+            self.counts[i, : len(common)], self.counts[i, -1] = counts[:-1], counts[-1]
+        self.n_words = self.counts.sum(1)
+
+    def distances(self, text: str, words: list[str], lang: str | None) -> tuple[float, float, float]:
+        """Distances of the characters and words of ``text`` from its language, and how many words that has.
+
+        Without a reference for ``lang``, it is the one with the least sum of both distances.
+        """
+        if not len(self.n_words):
+            return 0.0, 0.0, 0.0
+        rows = self.rows.get(lang, slice(None))
+        own = np.bincount(word_buckets(words, len(words)), minlength=WORD_BUCKETS + 1)[self.common[rows]]
+        own = np.append(own, len(words) - own.sum(1, keepdims=True), 1)
+        characters, common = jensen_shannon(character_classes(text)[None], self.characters[rows]), jensen_shannon(own, self.counts[rows])
+        best = int((characters + common).argmin())
+        return float(characters[best]), float(common[best]), float(self.n_words[rows][best])
 
 
 def repeated_words(words: list[str]) -> int:
@@ -143,25 +172,22 @@ def judge(docs: DataFrame, references: dict, max_characters: float = 0.22, max_w
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, character_distance,
     word_distance, base_failed, kept``.  A text fails the base rules with fewer than 50 words or with
     over half of them in repeated windows.  Others are kept if both distances from the reference of
-    ``lang`` are under their limits, widened by ``slack / sqrt(n_words)``.  Null texts have no words; a
-    null or rare ``lang`` is held to the reference of all languages.
+    ``lang`` are under their limits, widened by ``slack * sqrt(1 / n_words + 1 / m)`` for a reference of
+    ``m`` words.  Null texts have no words; a text whose ``lang`` is null or has no reference is held to
+    the nearest one.
     """
 
     def judged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        none = np.zeros(8), np.zeros(0, int), np.zeros(1)
+        known = References(references)
         for batch in batches:
             rows = []
             for text, lang in zip(batch["text"], batch["lang"].to_pylist(), strict=True):
                 text = text.as_py() or ""
                 *measures, words = text_measures(text)
                 n, repeated = measures[0], measures[4]
-                characters, common, counts = references.get(lang or "", references.get("", none))
-                place = np.full(WORD_BUCKETS, len(common))
-                place[common] = np.arange(len(common))
-                own = np.bincount(place[word_buckets(words, n)], minlength=len(common) + 1)
-                apart = jensen_shannon(character_classes(text), characters), jensen_shannon(own, counts)
+                *apart, m = known.distances(text, words, lang)
                 failed = n < MIN_WORDS or repeated > MAX_REPEATED * n
-                more = slack / max(n, 1) ** 0.5
+                more = slack * (1 / max(n, 1) + 1 / max(m, 1)) ** 0.5
                 rows.append((*measures, *apart, failed, not failed and apart[0] <= max_characters + more and apart[1] <= max_words + more))
             columns = list(zip(*rows, strict=True)) or [()] * 9
             kinds = [pa.int64()] * 5 + [pa.float64()] * 2 + [pa.bool_()] * 2

@@ -1,4 +1,5 @@
 import os
+import random
 import re
 from collections import Counter
 
@@ -42,3 +43,20 @@ def test_odd_rows(spark):
     assert got[1].base_failed and got[2].n_words == 0 and got[4].n_symbols == 300
     assert judge(docs.limit(0), language_references(docs.limit(0))).count() == 0
     assert judge(docs, {}).where("n_words = 0").count() == 2
+
+
+def test_rare_and_unnamed_languages_have_their_own_reference(spark):
+    # Made-up words: a few texts in letters without case among many Latin ones, and marks that are no prose.
+    rng = random.Random(4)
+
+    def prose(letters, n):
+        words = ["".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(400)]
+        return [" ".join(rng.choices(words, [1 / (i + 1) for i in range(400)], k=150)) + "." for _ in range(n)]
+
+    latin, arabic = prose("etaoinshrdlu", 300), prose("ابتثجحخدذرزسش", 12)
+    rows = [(i, t, "en") for i, t in enumerate(latin)] + [(1000 + i, t, "ar" if i < 8 else None) for i, t in enumerate(arabic)]
+    rows += [(2000, " ".join(f"#{i}$%" for i in range(150)), None), (2001, " ".join(f"#{i}$%" for i in range(150)), "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.kept for r in judge(docs, language_references(docs)).collect()}
+    assert all(kept[1000 + i] for i in range(12)) and sum(kept[i] for i in range(300)) >= 297
+    assert not kept[2000] and not kept[2001]

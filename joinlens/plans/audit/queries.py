@@ -208,17 +208,18 @@ def window_straddle_pairs(spark: SparkSession, source: str, start=AUDIT_START, e
 
     Written as two inner joins, each with one side restricted to the window and
     the other to outside it, so both filters reach the scans and neither join
-    sees rows that cannot qualify.
+    sees rows that cannot qualify.  A null ``created`` is outside the window.
     """
     charges = read_table(spark, source, "charge").select(F.col("id").alias("charge_id"), "payment_intent_id", "created")
     intents = read_table(spark, source, "payment_intent").select(F.col("id").alias("payment_intent_id"), "created")
     inside = in_window("created", start, end)
+    outside = F.col("created").isNull() | ~inside
 
     def pairs(c: DataFrame, p: DataFrame, label: str) -> DataFrame:
         joined = c.withColumnRenamed("created", "charge_created").join(p.withColumnRenamed("created", "pi_created"), "payment_intent_id")
         return joined.select("charge_id", "payment_intent_id", "charge_created", "pi_created", F.lit(label).alias("side_in_window"))
 
-    return pairs(charges.where(inside), intents.where(~inside), "charge").union(pairs(charges.where(~inside), intents.where(inside), "intent"))
+    return pairs(charges.where(inside), intents.where(outside), "charge").union(pairs(charges.where(outside), intents.where(inside), "intent"))
 
 
 def approx_key_overlap(spark: SparkSession, source: str, start=AUDIT_START, end=AUDIT_END, lg_config_k: int = 16) -> DataFrame:

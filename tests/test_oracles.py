@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import importlib
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from joinlens.plans.common import sql_text
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_same_rows, duckdb_views
 
 # (package, report name, float tolerance)
 CASES = [
@@ -50,6 +52,17 @@ def test_matches_sql_on_odd_tables(spark, odd, duck_odd, package, name, tol):
     assert_same_rows(df, duck_odd, sql_text(package, name), tol=tol)
 
 
+def test_straddling_pairs_with_null_times(spark, sf001, tmp_path):
+    for table in ("charge", "payment_intent"):
+        rows = spark.read.parquet(f"{sf001}/{table}.parquet")
+        created = F.when(F.crc32("id") % 3 > 0, F.col("created"))
+        pq.write_table(rows.withColumn("created", created).toArrow(), tmp_path / f"{table}.parquet")
+    con = duckdb_views(str(tmp_path), ("charge", "payment_intent"))
+    df = _report("joinlens.plans.audit", "window_straddle_pairs")(spark, str(tmp_path))
+    assert df.where("charge_created IS NULL").count() and df.where("pi_created IS NULL").count()
+    assert_same_rows(df, con, sql_text("joinlens.plans.audit", "window_straddle_pairs"))
+
+
 MORE_CASES = [
     ("joinlens.plans.replica", "replica_current_state_payment_intent", 0),
     ("joinlens.plans.replica", "replica_current_state_charge", 0),

@@ -4,7 +4,7 @@ Every word pair of every document is joined with the places of the same pair in
 license templates.  A match votes for a diagonal: the place in the document less
 the place in the template.  Copies of a template gather their votes on one
 diagonal, or on neighbouring ones where words were added or left out; these are
-merged, and a span counts if enough of the template's pairs are found in it.
+merged, and a span counts if enough different pairs of the template are found in it.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ def license_spans(
     """One row per ``doc_id`` of ``docs`` with the license texts in its whole ``text``.
 
     Returns ``doc_id, n_words`` and ``spans``, an array of ``(label, phrase, start, share)`` where
-    ``start`` is the first word and ``share`` the part of the template's word pairs found.  Phrases
+    ``start`` is the first word and ``share`` the part of the template's word pairs found, each counted once.  Phrases
     need all pairs on one diagonal, notices ``min_share`` of them over diagonals at most
     ``max_shift`` words apart.  Null and empty texts have no words and no spans.  Templates need
     two words at least; they are a parameter of a few hundred words, so they are broadcast.
@@ -72,11 +72,11 @@ def license_spans(
     found = F.when(F.col("pair").isNotNull(), same).otherwise(False)
     votes = joined.where(found | (F.col("at") == 0)).select(
         "doc_id", "n_words", *(F.when(found, F.col(c)).alias(c) for c in ("template", "label", "phrase", "n_pairs")),
-        F.when(found, F.col("at") - F.col("offset")).alias("diagonal"),
+        F.when(found, F.col("offset")).alias("offset"), F.when(found, F.col("at") - F.col("offset")).alias("diagonal"),
     )
     diagonals = votes.groupBy("doc_id", "template", "diagonal").agg(
         F.max("n_words").alias("n_words"), F.max("label").alias("label"), F.max("phrase").alias("phrase"),
-        F.max("n_pairs").alias("n_pairs"), F.count("*").alias("votes"),
+        F.max("n_pairs").alias("n_pairs"), F.collect_set("offset").alias("offsets"),
     )
     ordered = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     apart = F.col("phrase") | (F.col("diagonal") - F.lag("diagonal").over(ordered) > max_shift)
@@ -87,7 +87,7 @@ def license_spans(
         .agg(
             F.max("n_words").alias("n_words"), F.max("label").alias("label"), F.max("phrase").alias("phrase"),
             F.greatest(F.min("diagonal"), F.lit(0)).alias("start"),
-            F.least(F.sum("votes") / F.max("n_pairs"), F.lit(1.0)).alias("share"),
+            (F.size(F.array_distinct(F.flatten(F.collect_list("offsets")))) / F.max("n_pairs")).alias("share"),
         )
     )
     enough = F.col("label").isNotNull() & (F.col("share") >= F.when(F.col("phrase"), 1.0).otherwise(min_share))

@@ -24,5 +24,11 @@ def test_notice_with_words_added_and_missing(spark):
     assert got[2][1] == got[3][1] == []
 
 
+def test_repeated_words_are_no_notice(spark):
+    notice = next(t.text for t in NOTICES if t.label == "proprietary")
+    got = spans(spark, [(1, "All rights reserved. " * 6), (2, "All rights reserved. " * 6 + notice)])
+    assert got[1] == (18, []) and [s[0] for s in got[2][1]] == ["proprietary"]
+
+
 def test_no_documents(spark):
     assert spans(spark, []) == {}

@@ -2,10 +2,11 @@
 
 Pages of a site are sorted by URL path, and each is compared with the nearest one before it
 that isn't a copy of it: lines that both have, found by their longest common subsequence,
-belong to the site and are deleted.  Markup decides where it is plain: menus, headers, footers, sidebars, forms, adverts,
-notices and comments go, and the other text of an article stays, even if a neighbour quotes
-it.  Class names and forms also stand on wrappers of whole pages, so an article or main
-element inside them counts as such.
+belong to the site and are deleted.  Sites quote and repeat their own articles, and menus and adverts
+differ from page to page, so markup comes first where it is plain: menus, headers, footers, sidebars, forms, adverts,
+notices and comments go, and paragraphs, headings, lists and tables of an article stay.  The comparison decides
+on all other lines, inside articles too, unless the neighbour is the same article with changes.  Class names and forms also
+stand on wrappers of whole pages, so an article or main element inside them counts as such.
 """
 
 from __future__ import annotations
@@ -24,10 +25,28 @@ from pyspark.sql import functions as F
 from joinlens.checkpoints import checkpointed
 
 # Elements that are no text of the page, or never part of its main text.
-UNREAD = {"script", "style", "noscript", "template", "head", "svg", "iframe", "object", "canvas"}
+UNREAD = {"title", "script", "style", "noscript", "template", "head", "svg", "iframe", "object", "canvas"}
 ASIDE = {"nav", "footer", "aside", "button", "select", "textarea", "dialog", "menu"}
 # Parts of a whole page: a form around one of them is no form to fill in but wraps the page.
 PAGE_PARTS = {"nav", "header", "footer", "aside", "main", "article", "h1"}
+# What ends an open element of which the end tag was left out: start tag, elements it ends, and elements it doesn't look beyond.
+PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td", "th", "blockquote", "pre", "caption", "figcaption", "summary"}
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
+ENDS_P = PROSE - {"li", "dt", "dd", "td", "th", "caption", "summary"} | {
+    "address", "article", "aside", "center", "details", "dialog", "dir", "div", "dl", "fieldset", "figure", "footer", "form", "header", "hgroup", "hr", "main",
+    "menu", "nav", "ol", "search", "section", "table", "ul",
+}
+TABLE = {"table", "template"}
+IMPLIED_ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu", "dir"} | TABLE),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"} | TABLE)),
+    "option": ({"option"}, {"select", "datalist", "optgroup"}),
+    "optgroup": ({"option", "optgroup"}, {"select"}),
+    **dict.fromkeys(("td", "th"), ({"td", "th", "caption"}, {"tr"} | TABLE)),
+    "tr": ({"tr", "caption", "colgroup"}, {"tbody", "thead", "tfoot"} | TABLE),
+    **dict.fromkeys(("tbody", "thead", "tfoot"), ({"tbody", "thead", "tfoot", "tr", "caption", "colgroup"}, TABLE)),
+    **dict.fromkeys(ENDS_P, ({"p"}, {"button", "td", "th", "caption", "object"} | TABLE)),
+}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
@@ -42,19 +61,26 @@ NAMES = re.compile(
     re.I,
 )
 BLANK = re.compile(r"\s+")
-KEEP, LOOSE = 1, 0
+# Lines of an article's prose, other lines of an article, and lines outside articles.
+KEEP, INNER, LOOSE = 2, 1, 0
 # Why a place is left out: for the name of an element around it, which an article inside overrules, or for good.
 NAMED, GONE = 1, 2
 
 
-def named_aside(attrs: list[tuple[str, str | None]], kept: bool) -> bool:
-    """Whether an element's names say that it is beside the main text; the header of an article (``kept``) belongs to it."""
-    names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).split()
+def named_aside(tag: str, attrs: list[tuple[str, str | None]], kept: bool) -> bool:
+    """Whether an element's names say that it is beside the main text; the header of an article (``kept``) belongs to it.
+
+    Marks inside a sentence are never beside it, and the id of a section or heading names its subject.
+    """
+    if tag in INLINE or tag in ("html", "body"):
+        return False
+    told = ("class", "role") if tag == "section" or tag in PROSE else ("class", "id", "role")
+    names = " ".join(v or "" for k, v in attrs if k in told).split()
     return any(NAMES.fullmatch(x) and not (kept and "header" in x.lower()) for x in names)
 
 
 class PageLines(HTMLParser):
-    """The lines of a page outside boilerplate markup: ``lines`` of ``(text, KEEP or LOOSE)``."""
+    """The lines of a page outside boilerplate markup: ``lines`` of ``(text, KEEP, INNER or LOOSE)``."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -73,24 +99,41 @@ class PageLines(HTMLParser):
     def end_line(self) -> None:
         text = BLANK.sub(" ", "".join(self.words)).strip()
         if text:
-            self.lines.append((text, KEEP if self.state[1] else LOOSE))
+            around = next((tag for tag, *_ in reversed(self.open) if tag in PROSE or tag in PAGE_PARTS or tag in ("div", "section", "ul", "ol", "table")), "")
+            self.lines.append((text, LOOSE if not self.state[1] else INNER if around in ("div", "section") else KEEP))
         self.words = []
 
+    def end_implied(self, tag: str) -> None:
+        """End the elements that the start of ``tag`` ends."""
+        if tag not in IN_HEAD and tag != "head" and self.open and self.open[-1][0] == "head":
+            self.open.pop()
+        if tag not in IMPLIED_ENDS:
+            return
+        ended, beyond = IMPLIED_ENDS[tag]
+        first = len(self.open)
+        for k in range(len(self.open) - 1, -1, -1):
+            if self.open[k][0] in beyond:
+                break
+            if self.open[k][0] in ended:
+                first = k
+        if first < len(self.open):
+            del self.open[first:]
+            self.end_form()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("br", "wbr", "img"):
             self.words.append(" " * (tag == "br"))
         if tag not in INLINE:
             self.end_line()
+        self.end_implied(tag)
         if tag in VOID:
             return
-        if tag == "p" and self.open and self.open[-1][0] == "p":
-            self.open.pop()
         if tag in PAGE_PARTS:
             self.form = None
         elif tag == "form" and self.form is None:
             self.form = len(self.open), len(self.lines)
         skipped, inside = self.state
-        named = tag not in ("html", "body") and named_aside(attrs, bool(inside))
+        named = named_aside(tag, attrs, bool(inside))
         if tag in UNREAD or tag in ASIDE or (tag == "header" and not inside):
             skipped = GONE
         elif tag in ("article", "main"):
@@ -127,6 +170,8 @@ class PageLines(HTMLParser):
             self.form = None
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and not data.isspace():
+            self.open.pop()
         if not self.state[0]:
             self.words.append(data)
 
@@ -257,8 +302,8 @@ def _parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for html, url in zip(batch["html"], batch["url"].to_pylist(), strict=True):
             lines = page_lines(html.as_py() or "")
-            loose = [xxhash.xxh64_intdigest(t) >> 1 for t, kind in lines if kind == LOOSE]
-            texts = [t for t, _ in lines]
+            texts, told = [t for t, _ in lines], all(kind == KEEP for _, kind in lines)
+            loose = [] if told else [xxhash.xxh64_intdigest(t) >> 1 for t in texts]
             rows.append((*_site(url), texts, [k for _, k in lines], loose, xxhash.xxh64_intdigest("\n".join(texts)) >> 1))
         columns = zip(*rows, strict=True) if rows else [()] * 6
         kinds = [pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.int64()]
@@ -272,10 +317,11 @@ def _cleaned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for row in batch.select(["lines", "kinds", "loose", "other"]).to_pylist():
-            shared = common_lines(row["loose"], row["other"] or [])
-            places = [i for i, kind in enumerate(row["kinds"]) if kind == LOOSE]
-            gone = {places[i] for i in shared}
-            texts.append("\n".join(t for i, t in enumerate(row["lines"]) if i not in gone))
+            shared, kinds = common_lines(row["loose"], row["other"] or []), row["kinds"]
+            article = sum(kind != LOOSE for kind in kinds)
+            # A neighbour with most of the article is the same one with changes, and says nothing about its lines.
+            least = INNER if 2 * sum(kinds[i] != LOOSE for i in shared) > article else KEEP
+            texts.append("\n".join(t for i, t in enumerate(row["lines"]) if i not in shared or kinds[i] >= least))
         text = pa.array(texts, pa.string())
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], text, pc.utf8_length(text).cast(pa.int64())], ["page_id", "url", "text", "n_chars"])
 
@@ -291,7 +337,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     parsed = pages.select("page_id", "url", "html").mapInArrow(
         _parsed, f"page_id {kind}, url string, host string, path string, lines array<string>, kinds array<int>, loose array<long>, digest long"
     )
-    # Only pages with loose lines have something to compare.  Pages are parsed again later, which
+    # Only pages with lines that markup doesn't decide on have something to compare.  Pages are parsed again later, which
     # takes less than storing their lines.
     loose = checkpointed(parsed.where(F.size("loose") > 0).select("page_id", "host", "path", "loose", "digest"))
     others = loose.select(F.col("page_id").alias("neighbour"), F.col("loose").alias("other"))

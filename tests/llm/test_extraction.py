@@ -46,6 +46,38 @@ def test_wrappers_keep_the_main_text(html):
     assert [t for t, _ in page_lines(f"<html><body class='no-comments'>{html}")] == ["text"]
 
 
+@pytest.mark.parametrize(
+    ("html", "lines"),
+    [
+        ("<html><head><title>t</title><body><p>text", ["text"]),
+        ("<!DOCTYPE html><title>t</title><meta charset=utf-8><p>text", ["text"]),
+        ("<head><link rel=x><style>p{}</style><article>text", ["text"]),
+        ("<head>text", ["text"]),
+        ("<ul><li class=ad>buy<li>text</ul>", ["text"]),
+        ("<p class=ad>buy<div>text</div>", ["text"]),
+        ("<table><tr><td class=ad>buy<td>one<tr><td>two</table>", ["one", "two"]),
+        ("<table><tr class=ad><td>buy<tbody><tr><td><p>one<table><tr><td>two</table>three</table>", ["one", "two", "three"]),
+        ("<dl><dt class=promo>buy<dd>text</dl>", ["text"]),
+        ("<ul><li>one<ul><li class=ad>buy</ul>two<li>three</ul>", ["one", "two", "three"]),
+        ("<article>Price <span class='share'>of one share</span> fell</article>", ["Price of one share fell"]),
+        ("<article><section id=search><h2 id=related>How search works</h2><p>text</p></section><div class=related>more</div></article>", ["How search works", "text"]),
+    ],
+)
+def test_left_out_tags_and_names_in_sentences(html, lines):
+    assert [t for t, _ in page_lines(html)] == lines
+
+
+def test_site_with_names_that_say_nothing(spark):
+    # A made-up site: its repeated blocks can be told from the text only by comparing pages.
+    page = lambda k, more="": (
+        f"<div class=x1>Home</div><article><div class=x2>Written by us</div><h2>On this topic</h2><p>Fact {k}</p><div class=x3>Note {k}{more}</div><p>More {k}</p></article><div class=x4>Call us</div>"
+    )
+    rows = [(i, f"http://a.example.com/{i:03}", page(i)) for i in range(12)] + [(100, "http://b.example.com/1", page(1)), (101, "http://b.example.com/2", page(1, "!"))]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"On this topic\nFact {i}\nNote {i}\nMore {i}" for i in range(12))
+    assert got[101] == "Written by us\nOn this topic\nFact 1\nNote 1!\nMore 1"
+
+
 def test_neighbours_lose_shared_lines(spark):
     page = lambda k: f"<div>Welcome</div><div>Text {k}</div><div>Call us</div>"
     rows = [(i, f"http://a.example.com/x/{i:03}", page(i)) for i in range(40)]

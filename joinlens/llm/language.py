@@ -8,7 +8,6 @@ learned.  A text whose two nearest codewords are about as near is flagged.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from joinlens.llm.ngrams import fit, labelled_frequencies, mean_weights, probabilities, sample_by_class
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 TRAINING_TEXTS = 400
 AMBIGUOUS_BELOW = 0.6
 
@@ -55,7 +53,7 @@ def learn_languages(labelled: DataFrame, per_language: int = TRAINING_TEXTS) ->
         margins = mean_weights(texts, weights)
         loss = (np.logaddexp(0, -code[None] * margins[:, None, :]) * trust).sum(2)
         scores = probabilities(-loss, softmax=True)
-        return [(names[k], float(s[k])) if LETTER.search(t) else (UNKNOWN, 0.0) for t, k, s in zip(texts, scores.argmax(1), scores, strict=True)]
+        return [(names[k], float(s[k])) if any(map(str.isalpha, t)) else (UNKNOWN, 0.0) for t, k, s in zip(texts, scores.argmax(1), scores, strict=True)]
 
     return predict
 

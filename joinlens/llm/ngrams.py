@@ -13,6 +13,8 @@ BUCKETS = 1 << 13
 # Texts are taken in pieces of this many characters, so that memory doesn't grow with a text.
 PIECE = 1 << 18
 SCALE = 100.0
+# Texts of all classes together that are learned from at most.
+MOST_TEXTS = 4000
 
 
 def trigrams(text: str) -> np.ndarray:
@@ -52,8 +54,9 @@ def mean_weights(texts: list[str], weights: np.ndarray) -> np.ndarray:
 
 
 def sample_by_class(rows: DataFrame, label: str, per_class: int) -> DataFrame:
-    """About ``per_class`` rows of each value of ``label``, chosen by the hash of ``doc_id``."""
+    """About ``per_class`` rows of each value of ``label``, chosen by the hash of ``doc_id``; fewer if all would be over ``MOST_TEXTS``."""
     counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
+    per_class = min(per_class, MOST_TEXTS / max(len(counts), 1))
     share = F.lit(0.0)
     for value, n in counts.items():
         share = F.when(F.col(label) == value, min(1.0, per_class / n)).otherwise(share)

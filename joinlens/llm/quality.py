@@ -166,11 +166,13 @@ def text_measures(text: str) -> tuple[int, int, int, int, int, list[str]]:
     return len(words), len(text) - sum(map(text.count, BLANKS)), len(SYMBOL.findall(text)), len(lines) - len(set(lines)), repeated_words(words), words
 
 
-def judge(docs: DataFrame, references: dict, max_characters: float = 0.22, max_words: float = 0.42, slack: float = 0.7) -> DataFrame:
+def judge(
+    docs: DataFrame, references: dict, max_characters: float = 0.22, max_words: float = 0.42, slack: float = 0.7, min_words: int = MIN_WORDS
+) -> DataFrame:
     """Measures and verdict for each row ``(doc_id, text, lang)`` of ``docs``.
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, character_distance,
-    word_distance, base_failed, kept``.  A text fails the base rules with fewer than 50 words or with
+    word_distance, base_failed, kept``.  A text fails the base rules with fewer than ``min_words`` words or with
     over half of them in repeated windows.  Others are kept if both distances from the reference of
     ``lang`` are under their limits, widened by ``slack * sqrt(1 / n_words + 1 / m)`` for a reference of
     ``m`` words.  Null texts have no words; a text whose ``lang`` is null or has no reference is held to
@@ -186,7 +188,7 @@ def judge(docs: DataFrame, references: dict, max_characters: float = 0.22, max_w
                 *measures, words = text_measures(text)
                 n, repeated = measures[0], measures[4]
                 *apart, m = known.distances(text, words, lang)
-                failed = n < MIN_WORDS or repeated > MAX_REPEATED * n
+                failed = n < min_words or repeated > MAX_REPEATED * n
                 more = slack * (1 / max(n, 1) + 1 / max(m, 1)) ** 0.5
                 rows.append((*measures, *apart, failed, not failed and apart[0] <= max_characters + more and apart[1] <= max_words + more))
             columns = list(zip(*rows, strict=True)) or [()] * 9

@@ -28,9 +28,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: d
 
 
 def within(rows: DataFrame, size: str, limit: int) -> DataFrame:
-    """The rows of each ``label``, in their random order, whose ``size`` sums to ``limit`` at most.  The first one always stays."""
+    """As many rows of each ``label``, in their random order, as have a sum of ``size`` up to ``limit``.  Rows are taken whole or not at all."""
     before = Window.partitionBy("label").orderBy(sample_order("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumn("reached", F.sum(size).over(before)).where((F.col("reached") <= limit) | (F.col("reached") == F.col(size))).drop("reached")
+    return rows.where(F.col(size) <= limit).withColumn("reached", F.sum(size).over(before)).where(F.col("reached") <= limit).drop("reached")
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

@@ -5,8 +5,8 @@ and the mean of the vectors of its character trigrams, so unseen spellings still
 something.  Both directions' states are pooled by attention into one score per
 window.  Windows overlap and cover the whole text, and the worst one counts.
 
-Training runs in numpy on a bounded sample of labelled texts.  A toxic text need not be
-toxic everywhere: in each pass only its worst window counts as an example.
+Training runs in numpy on all windows of a bounded number of labelled texts.  A toxic text need not be
+toxic everywhere: after the first passes only its worst window counts as an example.
 """
 
 from __future__ import annotations
@@ -22,12 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from joinlens.llm.samples import calibrated, labelled_sample, sigmoid, within
+
 WORD = re.compile(r"[^\W\d_]+")
 WINDOW, STRIDE = 48, 36
 WORD_BUCKETS, BUCKETS, WIDTH, STATE = 1 << 15, 1 << 12, 16, 12
-# About how many texts of each label to learn from.
-TRAINING_TEXTS = {0: 4500, 1: 1500}
-WINDOWS_PER_TEXT = 6
+# About how many texts of each label to learn from, and how many windows of each label at most.
+TRAINING_TEXTS, TRAINING_WINDOWS = {0: 4500, 1: 1500}, 12_000
 # Words whose network inputs a task remembers, and windows that it scores at once.
 KNOWN_WORDS = 150_000
 BATCH = 512
@@ -35,10 +36,6 @@ BATCH = 512
 Weights = dict[str, np.ndarray]
 
 
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
-
-
 def new_weights(seed: int = 0) -> Weights:
     rng = np.random.default_rng(seed)
     shapes = {
@@ -181,7 +178,7 @@ def fit(windows: list[str], text: np.ndarray, toxic: np.ndarray, passes: int = 4
     first = np.unique(text, return_index=True)[1]
     top = np.full(text.max() + 1, -np.inf)
     np.maximum.at(top, text, logits)
-    w["scale"] = _calibrated(top[text[first]], toxic[first])
+    w["scale"] = calibrated(top[text[first]], toxic[first])
     return w
 
 
@@ -191,15 +188,6 @@ def _few_words(names: list[str], places: np.ndarray) -> tuple[tuple, np.ndarray]
     return spellings([names[x] for x in words if x >= 0] or ["-"]), inverse.reshape(places.shape) - int(words[0] < 0)
 
 
-def _calibrated(logits: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Slope and offset that turn a text's worst window into a probability, by Newton's method."""
-    x, beta = np.stack([logits, np.ones_like(logits)], 1), np.array([1.0, 0.0])
-    for _ in range(30):
-        p = sigmoid(x @ beta)
-        beta += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2), x.T @ (toxic - p) - 1e-2 * (beta - [1, 0]))
-    return np.array([max(beta[0], 1e-3), beta[1]])
-
-
 def spans(n_words: int) -> range:
     """Where the overlapping windows of a text begin; the last one reaches its end."""
     return range(0, max(n_words - WINDOW, 0) + STRIDE, STRIDE) if n_words > WINDOW else range(1)
@@ -265,34 +253,27 @@ class Scorer:
         np.maximum.at(worst, owners, window_logits(self.w, self.inputs[places], real))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: dict[int, int] = TRAINING_TEXTS) -> Weights:
-    """Weights learned from about ``per_label[label]`` texts of each label, up to six windows of each.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: dict[int, int] = TRAINING_TEXTS, n_windows: int = TRAINING_WINDOWS) -> Weights:
+    """Weights learned from about ``per_label[x]`` texts of each label ``x``, with ``n_windows`` windows at most.
 
-    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).  Texts and windows are
-    chosen by hash.  Rows without a label are not used.
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).  Texts are chosen by hash and read
+    whole.  Documents without a label, or with contradicting ones, are not used.
     """
-    labels = labels.where("toxic IN (0, 1)").select("doc_id", "toxic").distinct()
-    counts = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
-    share = F.lit(0.0)
-    for value, n in counts.items():
-        share = F.when(F.col("toxic") == value, min(1.0, per_label[value] / n)).otherwise(share)
-    chosen = labels.where(F.pmod(F.xxhash64(F.lit("toxic"), "doc_id"), F.lit(1 << 20)) < share * (1 << 20))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text, toxic in zip(batch["text"], batch["toxic"].to_pylist(), strict=True):
-                words = WORD.findall((text.as_py() or "").lower())
-                starts = np.array(spans(len(words)))
-                rng = np.random.default_rng(len(words))
-                picked = rng.choice(starts, min(WINDOWS_PER_TEXT, len(starts)), replace=False)
-                rows.append((toxic, [" ".join(words[s : s + WINDOW]) for s in sorted(picked)]))
-            toxic, windows = zip(*rows, strict=True) if rows else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(toxic, pa.int32()), pa.array(windows, pa.list_(pa.string()))], ["toxic", "windows"])
-
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
-    rows = texts.mapInArrow(cut, "toxic int, windows array<string>").sort("toxic", "windows").toArrow().to_pylist()
-    windows = [(i, r["toxic"], w) for i, r in enumerate(rows) for w in r["windows"]]
+            windows = []
+            for text in batch["text"]:
+                words = WORD.findall(text.as_py().lower())
+                windows.append([" ".join(words[s : s + WINDOW]) for s in spans(len(words))])
+            lists = [pa.array(map(len, windows), pa.int64()), pa.array(windows, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"], *lists], ["doc_id", "label", "n", "windows"])
+
+    sample = labelled_sample(docs, labels, "toxic", per_label).select("doc_id", "label", "text")
+    kind = sample.schema["doc_id"].dataType.simpleString()
+    rows = within(sample.mapInArrow(cut, f"doc_id {kind}, label int, n long, windows array<string>"), "n", n_windows)
+    rows = rows.select("label", "windows").sort("label", "windows").toArrow().to_pylist()
+    windows = [(i, r["label"], w) for i, r in enumerate(rows) for w in r["windows"]]
     if not windows:
         return new_weights() | {"out": np.zeros(2 * STATE, np.float32), "scale": np.array([1.0, -3.0])}
     return fit([w for *_, w in windows], np.array([i for i, *_ in windows]), np.array([t for _, t, _ in windows]))

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from joinlens.llm import toxicity
-from joinlens.llm.toxicity import Scorer, document_toxicity, gradients, learn_toxicity, new_weights, score_toxicity, sigmoid, spans, spellings, window_logits, word_vectors
+from joinlens.llm.toxicity import Scorer, document_toxicity, gradients, learn_toxicity, new_weights, score_toxicity, spans, spellings, window_logits, word_vectors
+from joinlens.llm.samples import sigmoid
 
 
 def test_gradients_match_differences():

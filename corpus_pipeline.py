@@ -2,6 +2,10 @@
 
 Run with ``run(spark, folder)`` on a folder that holds the tables ``documents``, ``labels`` and
 ``benchmark``.
+
+Texts without words go in the first stage.  Rows are told apart by their id and text, so rows that share
+an id, or have none, are judged each by its own text, and of equal rows one stays.  Without usable labels nothing counts as toxic and all rates are
+1; without benchmark items nothing is contaminated.
 """
 
 from __future__ import annotations
@@ -10,6 +14,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from joinlens.checkpoints import checkpoint_dir
 from joinlens.llm.decontamination import contamination
@@ -19,28 +24,41 @@ from joinlens.llm.quality import judge, language_references
 from joinlens.llm.toxicity import learn_toxicity, score_toxicity
 
 
+def carried(docs: DataFrame, *columns: str) -> DataFrame:
+    """``docs`` with each whole row as its ``doc_id``: an operator that judges rows one by one then hands them on, and none has to be looked up."""
+    return docs.select(F.struct("*").alias("doc_id"), *columns)
+
+
+def told_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``key`` that only rows of equal id and text share."""
+    return docs.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("of_text")))
+
+
+def kept(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    return told_apart(docs).join(keys.select(F.col("doc_id").alias("key")), "key", "left_semi")
+
+
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that the quality rules reject."""
-    return docs.join(judge(docs, language_references(docs)).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Leave out documents that the quality rules reject; short ones are judged too."""
+    return judge(carried(docs, "text", "lang"), language_references(docs), min_words=1).where("kept").select("doc_id.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that are likelier toxic than not."""
     weights = learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    clean = score_toxicity(docs, weights).where("score < 0.5").select("doc_id")
-    return docs.join(clean, "doc_id", "left_semi").select(docs.columns)
+    return score_toxicity(carried(docs, "text"), weights).where("score < 0.5").select("doc_id.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    groups = near_duplicates(told_apart(docs).select(F.col("key").alias("doc_id"), "text"))
+    return kept(docs, groups.where("doc_id = component_id")).dropDuplicates(["key"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that repeat benchmark items in a twentieth of their words or more."""
-    found = contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.where("NOT contaminated").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    found = contamination(told_apart(docs).select(F.col("key").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return kept(docs, found.where("NOT contaminated")).select(docs.columns)
 
 
 def weigh_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

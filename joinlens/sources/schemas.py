@@ -1,4 +1,4 @@
-"""Declared schemas of the five replicated payment tables.
+"""Declared schemas of the five replicated payment tables, and of payments taken at shop tills.
 
 Each replica row is one synced version of an object: ``synced_at`` is when the
 replica received it, so an ``id`` repeats once per version.  Money is in minor
@@ -38,6 +38,10 @@ _DDL = {
         "status string, reason string, evidence_details_due_by timestamp, "
         "is_charge_refundable boolean, balance_transaction string, synced_at timestamp"
     ),
+    "till_charge": (
+        "id string, payment_intent_id string, amount bigint, currency string, status string, "
+        "created timestamp, synced_at timestamp"
+    ),
 }
 
 
@@ -58,4 +62,4 @@ def schema_of(table: str) -> T.StructType:
     return T.StructType(fields)
 
 
-SCHEMAS: dict[str, T.StructType] = {name: schema_of(name) for name in PAYMENT_TABLES}
+SCHEMAS: dict[str, T.StructType] = {name: schema_of(name) for name in _DDL}

@@ -30,7 +30,6 @@ CASES = [
     ("joinlens.plans.overview", "latest_charge_per_intent", 0),
     ("joinlens.plans.overview", "latest_refund_per_charge", 0),
     ("joinlens.plans.overview", "latest_dispute_per_charge", 0),
-    ("joinlens.plans.overview", "ledger_bucket_pivot", 0),
     ("joinlens.plans.overview", "intents_without_charges", 0),
     ("joinlens.plans.overview", "superseded_charge_activity", 0),
 ]

@@ -89,7 +89,7 @@ def _class_aggregates(left_name: str, right_name: str) -> list[Column]:
     ]
 
 
-def _audit_columns(left_name: str, right_name: str) -> list[Column]:
+def audit_columns(left_name: str, right_name: str) -> list[Column]:
     m = F.col("matched_records")
     lo = F.col(f"{left_name}_only_records")
     ro = F.col(f"{right_name}_only_records")
@@ -129,7 +129,7 @@ def join_audit(
     """
     counts = paired_key_counts(left, right, left_on, right_on)
     return counts.agg(*_class_aggregates(left_name, right_name)).select(
-        *_audit_columns(left_name, right_name)
+        *audit_columns(left_name, right_name)
     )
 
 
@@ -159,7 +159,7 @@ def join_audit_by(
             if c != by
         ],
     )
-    return filled.select(by, *_audit_columns(left_name, right_name))
+    return filled.select(by, *audit_columns(left_name, right_name))
 
 
 def replicate_rows(df: DataFrame, count_col: str, chunk_rows: int = 100_000) -> DataFrame:

@@ -1,6 +1,5 @@
 """Column-level helpers built only from ``pyspark.sql.functions``."""
 
-from joinlens.functions.columns import prefixed, renamed
 from joinlens.functions.numeric import percentage, safe_ratio
 from joinlens.functions.text import normalized_code, normalized_message
 from joinlens.functions.time import (
@@ -19,8 +18,6 @@ __all__ = [
     "normalized_code",
     "normalized_message",
     "percentage",
-    "prefixed",
-    "renamed",
     "safe_ratio",
     "since",
     "utc_date",

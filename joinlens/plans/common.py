@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import uuid
+from datetime import datetime, timezone
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,12 +77,19 @@ def checkpoint_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(output_root(spark), "_checkpoints", *parts)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing the previous table."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def new_version(path: str) -> str:
+    """A new folder under ``path``, named by the time, for one run's tables.
+
+    Runs never replace each other's tables, so a failed one loses nothing: the newest folder whose tables have Spark's ``_SUCCESS`` file is current.
+    """
+    return os.path.join(path, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as written to Parquet in a new version under ``path``."""
+    version = new_version(path)
+    df.write.parquet(version)
+    return df.sparkSession.read.parquet(version)
 
 
 def sql_text(package: str, name: str) -> str:

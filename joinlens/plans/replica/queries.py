@@ -28,9 +28,8 @@ def current_table(spark: SparkSession, source: str, table: str) -> DataFrame:
 
 
 def write_current_state(spark: SparkSession, source: str, table: str, target: str) -> DataFrame:
-    """Replace the table at ``target`` with the current state of ``table`` and return it."""
-    write_table(current_table(spark, source, table), target)
-    return spark.read.parquet(target).select(*read_table(spark, source, table).columns)
+    """Write the current state of ``table`` as a new version under ``target`` and return it."""
+    return write_table(current_table(spark, source, table), target)
 
 
 def _current_report(table: str):

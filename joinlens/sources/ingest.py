@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joinlens.functions.time import utc_date
-from joinlens.plans.common import output_path
+from joinlens.plans.common import new_version, output_path
 from joinlens.sources.schemas import PAYMENT_TABLES
 from joinlens.sources.tables import read_table
 
@@ -41,9 +41,9 @@ def ingest_tables(spark: SparkSession, source: str, target: str, tables=PAYMENT_
         clean = tagged.where(F.col("_reason").isNull()).drop("_reason")
         clean = clean.withColumn(PARTITION_COL, utc_date("created"))
         clean = clean.repartitionByRange(F.col(PARTITION_COL), F.col("id"))
-        clean.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(os.path.join(target, t))
+        clean.write.partitionBy(PARTITION_COL).parquet(os.path.join(target, t))
         bad = tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "quarantine_reason")
-        bad.write.mode("overwrite").parquet(os.path.join(target, "_quarantine", t))
+        bad.write.parquet(os.path.join(target, "_quarantine", t))
     counts = []
     for t in tables:
         # Each count enters as a scalar subquery: input rows, and rows found in each output.
@@ -66,4 +66,4 @@ def ingest_tables(spark: SparkSession, source: str, target: str, tables=PAYMENT_
 
 def ingest_replica_tables(spark: SparkSession, source: str) -> DataFrame:
     """Ingest the five replica tables under the session's output folder and report the counts."""
-    return ingest_tables(spark, source, output_path(spark, "ingest"))
+    return ingest_tables(spark, source, new_version(output_path(spark, "ingest")))

@@ -31,6 +31,16 @@ _WIDENINGS = {
 }
 
 
+def table_path(spark: SparkSession, source: str, name: str) -> str:
+    """A pattern for ``<source>/<name>`` or ``<source>/<name>.parquet``; if both exist, rows could be read twice, so that is an error."""
+    pattern = f"{source.rstrip('/')}/{{{name},{name}.parquet}}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    if found is not None and len(found) > 1:
+        raise ValueError(f"table {name} is stored twice: {', '.join(str(f.getPath()) for f in found)}")
+    return pattern
+
+
 def stored_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Table ``name`` as stored in ``source``.
 
@@ -40,7 +50,7 @@ def stored_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     if source.startswith("catalog:"):
         database = source.removeprefix("catalog:")
         return spark.table(f"{database}.{name}" if database else name)
-    return spark.read.parquet(f"{source.rstrip('/')}/{{{name},{name}.parquet}}")
+    return spark.read.parquet(table_path(spark, source, name))
 
 
 def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFrame:

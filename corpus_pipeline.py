@@ -3,9 +3,9 @@
 Run with ``run(spark, folder)`` on a folder that holds the tables ``documents``, ``labels`` and
 ``benchmark``.
 
-Texts without words go in the first stage.  Rows are told apart by their id and text, so rows that share
-an id, or have none, are judged each by its own text, and of equal rows one stays.  Without usable labels nothing counts as toxic and all rates are
-1; without benchmark items nothing is contaminated.
+Texts without words go in the first stage.  A row without an id goes by a number made from its text.  Rows that share an id
+and differ stand or fall together where copies and benchmark items are looked for, and of equal rows one stays.  Without usable labels nothing
+counts as toxic and all rates are 1; without benchmark items nothing is contaminated.
 """
 
 from __future__ import annotations
@@ -29,13 +29,14 @@ def carried(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(F.struct("*").alias("doc_id"), *columns)
 
 
-def told_apart(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``key`` that only rows of equal id and text share."""
-    return docs.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("of_text")))
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``key``: the ``doc_id``, or a negative number made from the text if there is none."""
+    return docs.withColumn("key", F.coalesce("doc_id", F.xxhash64("text").bitwiseOR(F.lit(-(1 << 63)))))
 
 
 def kept(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    return told_apart(docs).join(keys.select(F.col("doc_id").alias("key")), "key", "left_semi")
+    """The rows of ``docs`` whose key is a ``doc_id`` of ``keys``."""
+    return keyed(docs).join(keys.select(F.col("doc_id").alias("key")), "key", "left_semi")
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,13 +52,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    groups = near_duplicates(told_apart(docs).select(F.col("key").alias("doc_id"), "text"))
-    return kept(docs, groups.where("doc_id = component_id")).dropDuplicates(["key"]).select(docs.columns)
+    groups = near_duplicates(keyed(docs).select(F.col("key").alias("doc_id"), "text"))
+    first = kept(docs, groups.where("doc_id = component_id")).withColumn("of_text", F.xxhash64("text"))
+    return first.dropDuplicates(["key", "of_text"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that repeat benchmark items in a twentieth of their words or more."""
-    found = contamination(told_apart(docs).select(F.col("key").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    found = contamination(keyed(docs).select(F.col("key").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return kept(docs, found.where("NOT contaminated")).select(docs.columns)
 
 

@@ -48,5 +48,27 @@ def test_small_windows_repeat_system_turn_and_history(spark):
     assert all(w.text.count("<|im_start|>") * 6 <= 60 for w in windows)
 
 
+def test_windows_fill_the_budget_and_keep_to_it(spark):
+    rng = random.Random(2)
+    sizes = [rng.choice([1, 20, 60, 150, 900]) for _ in range(400)]
+    rows = [(1, i, "system" if i == 0 else ("assistant", "user")[i % 2], f"{i} " + "w " * (n - 1)) for i, n in enumerate(sizes)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    tokens = {r[3]: n + 5 for r, n in zip(rows, sizes, strict=True)}
+    count = lambda w: sum(tokens[x.partition("\n")[2].removesuffix("<|im_end|>\n")] for x in w.text.split("<|im_start|>")[1:])
+    for budget in (1000 + sizes[0], 4000):
+        windows = read_windows(training_windows(df, budget, history=200)).orderBy("window").collect()
+        assert [t.text for w in windows for t in w.turns] == [r[3] for r in rows]
+        assert max(map(count, windows)) <= budget
+    assert sum(map(count, windows)) >= 0.8 * budget * (len(windows) - 1)
+
+
+def test_tokens_of_texts_without_spaces_and_given_counts(spark):
+    rows = [(1, i, ("user", "assistant")[i % 2], "\u6f22" * 1000) for i in range(20)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert training_windows(df).count() == 10
+    assert training_windows(df, text_tokens=F.lit(10)).count() == 1
+    assert training_windows(df, text_tokens=F.lit(None).cast("int")).count() == 10
+
+
 def test_no_turns(spark):
     assert conversation_digests(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -1,22 +1,25 @@
 """Web archives: write pages as WARC records, read them back, and keep a sorted capture index.
 
-Records are built by column expressions and written by Spark's text writer,
-whose line separator is the end of a WARC record.  So archives go through the
-commit protocol, reach any file system that Spark knows, and survive lost
-executors.  They are compressed as a whole file.
+Records are built by column expressions, compressed one by one, and written by
+Spark's text writer.  So archives go through the commit protocol, reach any file
+system that Spark knows, and survive lost executors, and the offset in the
+capture index leads straight to a record (:func:`read_record`).
 
 Each archive yields a run of captures sorted by URL key and time.  Range
 partitioning deals the runs out by key, and each task merges its slices of the
-runs with a loser tree into one globally ordered history.
+runs with a loser tree into one globally ordered history.  The number of ranges
+follows the number of captures, so a task holds about the same number however many there are.
 """
 
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import re
+import zlib
 from collections.abc import Iterable, Iterator
+from io import BytesIO
+from typing import BinaryIO
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -26,6 +29,11 @@ from pyspark.sql import functions as F
 from joinlens.checkpoints import checkpoint_dir, checkpointed
 
 ARCHIVE_BYTES = 32 << 20
+# Captures that one task merges, and how many of a run it has unpacked at a time.
+TASK_CAPTURES = 100_000
+BUFFER_CAPTURES = 500
+# A gzip member ends with the size of its content in four bytes, the highest last: zero for contents of this size at most.
+MEMBER_BYTES = (1 << 24) - 1
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 END = "\r\n\r\n"
 CAPTURES = (
@@ -43,12 +51,30 @@ def sha1_base32(text: Column) -> Column:
     return F.array_join(letters, "")
 
 
-def write_archives(pages: DataFrame, folder: str, captured: str = "2024-01-01T00:00:00Z", min_revisit_bytes: int = 0) -> None:
+def compressed(record: bytes) -> bytes:
+    """The gzip members of ``record`` without their last byte, a zero that the text writer adds as its line separator."""
+    parts = []
+    for at in range(0, len(record), MEMBER_BYTES):
+        packer = zlib.compressobj(wbits=31)
+        parts += [packer.compress(record[at : at + MEMBER_BYTES]), packer.flush()]
+    return b"".join(parts)[:-1]
+
+
+def _compressed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for record in batch["record"]:
+            yield pa.RecordBatch.from_arrays([pa.array([compressed(record.as_py())], pa.binary())], ["member"])
+
+
+def write_archives(
+    pages: DataFrame, folder: str, captured: str | Column = "2024-01-01T00:00:00Z", min_revisit_bytes: int = 0
+) -> None:
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``) to new archives in ``folder``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes, the one with the largest
     ``page_id`` is written as a response; the others are revisits that refer to it.  A null html is
     an empty payload, and a null url leaves out the target URI.  ``page_id`` must be unique.
+    ``captured`` is the time of all captures, or a column of ``pages`` with the time of each (null: 1970).
     """
     html = F.coalesce("html", F.lit(""))
     seen = pages.select("page_id", sha1_base32(html).alias("digest"), F.octet_length(html).cast("long").alias("n_bytes"))
@@ -58,7 +84,8 @@ def write_archives(pages: DataFrame, folder: str, captured: str = "2024-01-01T00
         "page_id", "digest", "n_bytes", F.when(F.col("refers_to") != F.col("page_id"), F.col("refers_to")).alias("refers_to")
     )
     n_archives = int((seen.agg(F.sum("n_bytes")).first()[0] or 0) // ARCHIVE_BYTES) + 1
-    rows = pages.select("page_id", "url", html.alias("html")).repartition(n_archives, "page_id").join(revisits, "page_id")
+    time = F.coalesce(F.lit(captured), F.lit("1970-01-01T00:00:00Z"))
+    rows = pages.select("page_id", "url", html.alias("html"), time.alias("captured")).repartition(n_archives, "page_id").join(revisits, "page_id")
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     again = F.col("refers_to").isNotNull()
     length = F.octet_length("html").cast("string")
@@ -70,7 +97,7 @@ def write_archives(pages: DataFrame, folder: str, captured: str = "2024-01-01T00
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(again, "revisit").otherwise("response")),
         line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("page_id"), F.lit(">"))),
-        line("WARC-Date", F.lit(captured)),
+        line("WARC-Date", F.col("captured")),
         F.coalesce(line("WARC-Target-URI", uri), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         line("X-Payload-Length", F.col("n_bytes").cast("string")),
@@ -81,8 +108,10 @@ def write_archives(pages: DataFrame, folder: str, captured: str = "2024-01-01T00
         line("Content-Length", F.octet_length(body).cast("string")),
         F.lit("\r\n"),
         body,
+        F.lit(END),
     )
-    rows.select(record.alias("value")).write.option("lineSep", END).option("compression", "gzip").text(folder)
+    members = rows.select(record.cast("binary").alias("record")).mapInArrow(_compressed, "member binary")
+    members.select(F.col("member").cast("string").alias("value")).write.option("lineSep", "\0").option("compression", "none").text(folder)
 
 
 def url_key(url: str) -> str:
@@ -95,16 +124,32 @@ def url_key(url: str) -> str:
     return ",".join(reversed(host.split("."))) + ")" + (unquote(parts.path) or "/") + (f"?{parts.query}" if parts.query else "")
 
 
-def records(archive: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """``(offset, headers, block)`` of each record of an uncompressed archive."""
-    at = 0
-    while at < len(archive):
-        end = archive.index(b"\r\n\r\n", at)
-        lines = archive[at:end].decode().split("\r\n")[1:]
-        headers = dict(x.split(": ", 1) for x in lines)
-        stop = end + 4 + int(headers["Content-Length"])
-        yield at, headers, archive[end + 4 : stop]
-        at = stop + 4
+def read_record(archive: BinaryIO, offset: int) -> tuple[int, dict[str, str], bytes]:
+    """``(end, headers, block)`` of the record at ``offset``; the next one starts at ``end``."""
+    archive.seek(offset)
+    content, fed, size = bytearray(), b"", None
+    while size is None or len(content) < size:
+        unpacker = zlib.decompressobj(31)
+        while not unpacker.eof:
+            fed = fed or archive.read(1 << 14)
+            if not fed:
+                raise ValueError(f"record at {offset} is cut off")
+            content += unpacker.decompress(fed)
+            fed = unpacker.unused_data
+        if size is None:
+            head = content.index(b"\r\n\r\n") + 4
+            headers = dict(x.split(": ", 1) for x in content[: head - 4].decode().split("\r\n")[1:])
+            size = head + int(headers["Content-Length"]) + len(END)
+    return archive.tell() - len(fed), headers, bytes(content[head : size - len(END)])
+
+
+def records(archive: BinaryIO) -> Iterator[tuple[int, dict[str, str], bytes]]:
+    """``(offset, headers, block)`` of each record of an archive."""
+    at, size = 0, archive.seek(0, 2)
+    while at < size:
+        end, headers, block = read_record(archive, at)
+        yield at, headers, block
+        at = end
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +157,7 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"], strict=True):
             run = []
-            for offset, head, block in records(gzip.decompress(content.as_py())):
+            for offset, head, block in records(BytesIO(content.as_py())):
                 if head["WARC-Type"] == "response":
                     payload = block.partition(b"\r\n\r\n")[2]
                     n_bytes, digest, refers = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), None
@@ -132,7 +177,7 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[k]) for c, (_, k) in zip(columns, fields, strict=True)], [n for n, _ in fields])
 
 
-def merge_runs(runs: list[list], key) -> Iterator:
+def merge_runs(runs: list[Iterable], key) -> Iterator:
     """The rows of sorted ``runs`` in order.  Each inner node of the tree keeps the loser of its match."""
     n = len(runs)
     heads, feeds = [], [iter(r) for r in runs]
@@ -163,16 +208,29 @@ def merge_runs(runs: list[list], key) -> Iterator:
             node //= 2
 
 
+def _unpacked(run: list[pa.RecordBatch]) -> Iterator[tuple]:
+    for part in run:
+        for at in range(0, part.num_rows, BUFFER_CAPTURES):
+            yield from zip(*(c.to_pylist() for c in part.slice(at, BUFFER_CAPTURES).columns), strict=True)
+
+
 def _merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    runs: dict[str, list[tuple]] = {}
+    """Captures in order.  A run lasts for as long as keys do not fall, so slices may arrive in any order."""
+    runs: list[list[pa.RecordBatch]] = []
+    latest = None
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            runs.setdefault(row[0], []).append(row)
-    key = lambda r: r[1:4]
-    for run in runs.values():  # a fetched slice keeps its order unless a mapper spilled
-        run.sort(key=key)
+        start = 0
+        for at, key in enumerate(zip(*(batch[c].to_pylist() for c in ("url_key", "captured", "page_id")), strict=True)):
+            if latest is None or key < latest:
+                if at > start:
+                    runs[-1].append(batch.slice(start, at - start))
+                runs.append([])
+                start = at
+            latest = key
+        if batch.num_rows:
+            runs[-1].append(batch.slice(start))
     out = []
-    for row in merge_runs(list(runs.values()), key):
+    for row in merge_runs([_unpacked(r) for r in runs], lambda r: r[1:4]):
         out.append(row)
         if len(out) == 10_000:
             yield _batch(out)
@@ -188,7 +246,8 @@ def capture_history(spark: SparkSession, folder: str) -> DataFrame:
     """
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "content")
     runs = checkpointed(archives.mapInArrow(_runs, CAPTURES))
-    return runs.repartitionByRange("url_key", "captured", "page_id").mapInArrow(_merged, CAPTURES)
+    ranges = max(runs.count() // TASK_CAPTURES + 1, spark.sparkContext.defaultParallelism)
+    return runs.repartitionByRange(ranges, "url_key", "captured", "page_id").mapInArrow(_merged, CAPTURES)
 
 
 def archived_pages(spark: SparkSession, source: str) -> DataFrame:

@@ -3,8 +3,9 @@
 Two fingerprints that differ in ``d`` bits at most, cut into ``m`` parts with thresholds
 that sum to ``d - m + 1``, differ in some part by its threshold at most.  Bits that
 agree or disagree together go to the same part.  The thresholds are chosen by
-dynamic programming on the number of candidates that each part would give, so a
-part that tells fingerprints apart badly is left out and others are searched wider.
+dynamic programming on the work that each part would make, so a part that tells
+fingerprints apart badly is left out and others are searched wider.  The number of parts
+is chosen by the same price: many fingerprints need few long parts, or too many would share one.
 
 Fingerprints that share a part are compared pair by pair where few share it.  Where many
 do, each gives the points within half the distance instead: two fingerprints are near
@@ -109,11 +110,43 @@ def allocate(costs: list[list[float]], max_distance: int) -> list[int]:
     return best[max_distance - len(costs) + 1][1]
 
 
+def price(sizes: dict[float, float], n_bits: int, growth: float, threshold: int, max_distance: int) -> float:
+    """The rows made by searching a part of ``n_bits`` bits with ``threshold`` of them left free.
+
+    ``sizes`` has the number of fingerprints by how many share their value of the part, and
+    ``growth`` is how much wider a bit left free makes such a group.  A group up to
+    ``PAIRWISE`` is compared pair by pair; a larger one gives the points half way.
+    """
+    probes = comb(n_bits, threshold)
+    points = sum(comb(64, r) for r in range(max_distance // 2 + 1))
+    cost = 0.0
+    for size, rows in sizes.items():
+        group = 1 + (size - 1) * growth**threshold
+        cost += rows * (probes + (probes * (group - 1) / 2 if group <= PAIRWISE else points))
+    return cost
+
+
+def choose_parts(options: list[list[list[int]]], sizes: list[list[dict[float, float]]], agree: np.ndarray, max_distance: int) -> tuple[list[list[int]], list[int]]:
+    """The parts and thresholds of least price among ``options``; ``agree`` is how often two fingerprints agree in each bit."""
+    best = None
+    for parts, found in zip(options, sizes, strict=True):
+        growth = [float((1 / agree[part]).mean()) for part in parts]
+        costs = [
+            [price(size, len(part), g, t, max_distance) for t in range(max_distance + 1)]
+            for part, size, g in zip(parts, found, growth, strict=True)
+        ]
+        thresholds = allocate(costs, max_distance)
+        total = sum(c[t] for c, t in zip(costs, thresholds, strict=True) if t >= 0)
+        if best is None or total < best[0]:
+            best = total, parts, thresholds
+    return best[1:]
+
+
 def _mask(bits: Iterable[int]) -> int:
     return int(np.array(sum(1 << b for b in bits), np.uint64).view(np.int64))
 
 
-def near_pairs(distinct: DataFrame, max_distance: int = 2, n_parts: int = 3) -> DataFrame:
+def near_pairs(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
     """Links ``(a, b)`` that join all values of ``distinct.bits`` differing in ``max_distance`` bits at most.
 
     Every such pair is linked directly or by way of others, and no link is longer than that
@@ -126,18 +159,19 @@ def near_pairs(distinct: DataFrame, max_distance: int = 2, n_parts: int = 3) ->
     for a, b, n in counts:
         both[a, b] = n
     total = distinct.count()
-    parts = correlated_parts(both, total, n_parts)
-    values = F.explode(F.array(*(F.struct(F.lit(i).alias("part"), F.col("bits").bitwiseAND(_mask(p)).alias("value")) for i, p in enumerate(parts))))
-    shared = distinct.select(values.alias("v")).groupBy("v").count()
-    same = {r.part: r.pairs for r in shared.groupBy("v.part").agg(F.sum(F.expr("double(count) * (count - 1) / 2")).alias("pairs")).collect()}
+    options = [correlated_parts(both, total, n) for n in range(min(2, max_distance + 1), max_distance + 2)]
+    every = [(o, i, p) for o, parts in enumerate(options) for i, p in enumerate(parts)]
+    value = lambda o, i, p: F.struct(F.lit(o).alias("option"), F.lit(i).alias("part"), F.col("bits").bitwiseAND(_mask(p)).alias("value"))
+    shared = distinct.select(F.explode(F.array(*(value(*e) for e in every))).alias("v")).groupBy("v").count()
+    # Groups of about the same size are summed: their size is rounded to a quarter of a power of two.
+    about = F.when(F.col("count") == 1, F.lit(1.0)).otherwise(F.pow(F.lit(2.0), F.round(F.log2("count") * 4) / 4))
+    sizes = [[{} for _ in parts] for parts in options]
+    for r in shared.groupBy("v.option", "v.part", about.alias("size")).agg(F.sum("count").alias("rows")).collect():
+        sizes[r.option][r.part][r.size] = r.rows
     set_share = both.diagonal() / max(total, 1)
-    agree = np.clip(set_share**2 + (1 - set_share) ** 2, 0.5, 1)
-    costs = []
-    for i, part in enumerate(parts):
-        growth = 1 + ((1 - agree[part]) / agree[part]).sum()
-        costs.append([same.get(i, 0) * growth**t + total * comb(len(part), t) for t in range(max_distance + 1)])
+    parts, thresholds = choose_parts(options, sizes, np.clip(set_share**2 + (1 - set_share) ** 2, 0.5, 1), max_distance)
     probes = []
-    for i, (part, threshold) in enumerate(zip(parts, allocate(costs, max_distance), strict=True)):
+    for i, (part, threshold) in enumerate(zip(parts, thresholds, strict=True)):
         if threshold >= 0:
             for k, free in enumerate(combinations(part, threshold)):
                 value = F.col("bits").bitwiseAND(_mask(set(part) - set(free)))

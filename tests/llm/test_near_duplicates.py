@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from joinlens.llm.near_duplicates import allocate, fingerprint, near_duplicates, near_pairs
+from joinlens.llm.near_duplicates import allocate, choose_parts, fingerprint, near_duplicates, near_pairs
 from joinlens.operators.graph import connected_components
 
 
@@ -23,6 +23,17 @@ def test_thresholds_of_least_cost():
     assert allocate([[1e9, 1e10, 1e11], [5, 9, 500], [5, 50, 500]], 2)[0] == -1
 
 
+@pytest.mark.parametrize(("n", "n_parts"), [(1e5, 3), (1e7, 3), (1e8, 2), (1e10, 2)])
+def test_number_of_parts_follows_the_input(n, n_parts):
+    """Even fingerprints: on average ``n / 2 ** bits`` others share the value of a part."""
+    cut = lambda m: [list(range(64 * k // m, 64 * (k + 1) // m)) for k in range(m)]
+    options = [cut(2), cut(3)]
+    sizes = [[{1 + n / 2 ** len(part): n} for part in parts] for parts in options]
+    parts, thresholds = choose_parts(options, sizes, np.full(64, 0.5), 2)
+    assert len(parts) == n_parts and sum(thresholds) == 3 - n_parts
+    assert all(1 + n / 2 ** (len(p) - t) <= 16 for p, t in zip(parts, thresholds, strict=True))
+
+
 @pytest.mark.parametrize("max_distance", [0, 2, 4])
 def test_same_groups_as_comparing_all(spark, max_distance):
     rng = random.Random(max_distance)

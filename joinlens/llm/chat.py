@@ -18,7 +18,8 @@ OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 # Scripts written without spaces between words.
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 # What a token is taken to be: a character of these scripts, up to eight other letters or digits in a row, or any other visible character.
-TOKEN = rf"[{UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]{{1,8}}|[^\p{{L}}\p{{M}}\p{{N}}\s]"
+# Plain letters and digits stand first because they are the quickest to match.
+TOKEN = rf"[0-9A-Za-z]{{1,8}}|[{UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]{{1,8}}|[^\p{{L}}\p{{M}}\p{{N}}\s]"
 # Tokens that a turn's marks take.
 MARK_TOKENS = 5
 # Turns are summed in blocks of this many turn numbers, so that one endless conversation is summed by many tasks.

@@ -69,8 +69,9 @@ def contamination(
             found.append(_known_shingles(places, block, window))
     known = checkpointed(reduce(DataFrame.union, found))
     rarity = known.where("around IS NOT NULL").groupBy("key").count()
-    rarest = F.min(F.struct("count", "offset", "key")).alias("rarest")
-    prefixes = shingles.join(rarity, "key").groupBy("item_id", "spelled", "n").agg(rarest).select("item_id", "spelled", "n", "rarest.*")
+    rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "key")).alias("rarest")
+    prefixes = shingles.join(rarity, "key", "left").groupBy("item_id", "spelled", "n").agg(rarest).select("item_id", "spelled", "n", "rarest.*")
+    prefixes = prefixes.where("count > 0")  # a window with a shingle that no document has occurs nowhere
     start = F.col("at") - F.col("offset")
     inside = (start >= 0) & (start + F.col("n") <= F.col("n_words"))
     same = spelled(F.slice("around", start - F.col("first") + 1, F.col("n"))) == F.col("spelled")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,3 +28,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and read back from the checkpoint folder, with its lineage cut."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once, written to the checkpoint folder as Parquet and read back, for loops that join.
+
+    Spark plans with the size of the files.  A checkpoint keeps the size that was estimated for its
+    query, and a join's estimate is the product of its sides': from round to round such numbers
+    grow to millions of digits, and planning takes minutes.
+    """
+    path = os.path.join(checkpoint_dir(df.sparkSession), f"stored-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

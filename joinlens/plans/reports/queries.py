@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from joinlens.checkpoints import stored
 from joinlens.functions.lists import string_list
 from joinlens.functions.text import normalized_code, normalized_message
 from joinlens.functions.time import utc_date, utc_instant
@@ -454,6 +455,7 @@ def linked_payment_groups(spark: SparkSession, source: str) -> DataFrame:
     edges = intents.select(F.col("id").alias("pi"), F.col("customer").alias("cus")).unionByName(
         charges.select(F.col("payment_intent_id").alias("pi"), F.col("customer").alias("cus"))
     ).where(F.col("pi").isNotNull() & F.col("cus").isNotNull())
+    edges = stored(edges.distinct())
     nodes = (
         edges.select(F.col("pi").alias("node_id"), F.lit("payment_intent").alias("node_type"))
         .unionByName(edges.select(F.col("cus").alias("node_id"), F.lit("customer").alias("node_type")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 
 import pandas as pd
@@ -108,6 +109,23 @@ def test_connected_components_on_a_long_chain(spark):
     assert comps == {"n000"}
 
 
+def test_connected_components_keep_size_estimates_small(spark, capsys):
+    edges = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(60)]
+    found = connected_components(spark.createDataFrame(edges, "src string, dst string"))
+    capsys.readouterr()
+    found.explain("cost")
+    sizes = re.findall(r"sizeInBytes=([\d.]+(?:E\+\d+)?) ?(\w+)", capsys.readouterr().out)
+    # Spark writes sizes beyond its units as powers of ten; a join of two small tables stays far below.
+    assert sizes and all(unit in ("B", "KiB", "MiB", "GiB") and "E+" not in size for size, unit in sizes)
+
+
+def test_connected_components_without_links(spark):
+    edges = spark.createDataFrame([("a", None), (None, None)], "src string, dst string")
+    assert connected_components(edges).collect() == []
+    loops = spark.createDataFrame([("a", "a"), ("b", "b"), ("b", "b")], "src string, dst string")
+    assert sorted(tuple(r) for r in connected_components(loops).collect()) == [("a", "a"), ("b", "b")]
+
+
 def test_linked_groups_match_union_find(spark, sf001):
     from joinlens.plans.reports.queries import current, linked_payment_groups
 

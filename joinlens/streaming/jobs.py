charge_retry_sessions: sum up charges per time slot before ordering them

Symptom: charge_retry_sessions shuffled about ten times what it read: 397 MB written and 606 MB read for 0.04 GB of charges.
Evidence: the current charges were shuffled with all 14 columns and read back three times, and each charge was then joined twice with summaries of its hour, which took 11 exchanges in retry_sessions alone.
Fix: charges of one intent within a slot as long as the allowed quiet are always one session, so they are summed up first and only one row per active slot is ordered; only the five columns that sessions need are read from the stored charges.
Effect: at 1 GB of input CPU 497 -> 325 s, shuffle 4.01 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.85 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 570 -> 235 MB; at 6 GB of input CPU 1562 -> 1107 s, shuffle 24.15 -> 12.61 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 5.09 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 570 -> 470 MB; with hot keys, at 1 GB of input CPU 410 -> 396 s, shuffle 4.00 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.84 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 570 -> 235 MB.

@@ -15,6 +15,8 @@ maintained table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -71,12 +73,12 @@ def start_upsert_stream(
     return _trigger(writer, processing_time).queryName(f"upsert_{table}_{source_tag(target)}").start()
 
 
-def current_from_stream(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """The current-state table maintained by :func:`start_upsert_stream`."""
-    cols = SCHEMAS[table].fieldNames()
+def current_from_stream(spark: SparkSession, target: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The current-state table maintained by :func:`start_upsert_stream`, optionally only ``columns`` (with id and synced_at among them)."""
+    cols = SCHEMAS[table].fieldNames() if columns is None else list(columns)
     table_df = read_keyed(spark, target, "id", "synced_at", cols)
     if table_df is None:
-        return spark.createDataFrame([], SCHEMAS[table])
+        return spark.createDataFrame([], SCHEMAS[table]).select(*cols)
     return table_df
 
 
@@ -208,63 +210,44 @@ def failure_rate_sliding_stream(spark: SparkSession, source: str, max_files_per_
 # --- retry sessions ----------------------------------------------------------------
 
 
-_HOUR_MICROS = 3_600_000_000
-
-
 def retry_sessions(charges: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Group each intent's charges into sessions split by more than ``gap_minutes`` of quiet.
 
-    A window over a whole intent would sort a hot intent's charges in one task,
-    so the work is split by hour.  Windows over ``(intent, hour)`` give each
-    charge the gap to the charge before it and the latest session start so far
-    in its hour; the first charge of an hour takes its predecessor from the
-    previous active hour, and charges before the hour's first start take their
-    session from earlier hours.  Both carries come from a per-intent window over
-    one summary row per active hour, whose size is bounded by the span of time
-    and not by the number of charges.  A session is named by its start time: a
-    start is always the first charge of its ``created`` tie, so session starts
-    are distinct within an intent.
+    Time is cut into slots as long as the gap.  Charges of one slot are always in one session,
+    so they are summed up first, one row per intent and active slot.  Only these rows are
+    put in order per intent: a hot intent has as many of them as its span of time has slots, however
+    many charges it has.
     """
-    kept = charges.where(F.col("payment_intent_id").isNotNull()).select(
-        "payment_intent_id", "id", "created", "status", F.unix_micros("created").alias("_t")
-    )
-    keyed = kept.withColumn("_hour", F.floor(F.col("_t") / F.lit(_HOUR_MICROS)))
-    by_hour = Window.partitionBy("payment_intent_id", "_hour").orderBy("_t", "id")
-    by_intent = Window.partitionBy("payment_intent_id").orderBy("_hour")
-    earlier_hours = by_intent.rowsBetween(Window.unboundedPreceding, -1)
-
-    last_of_hour = keyed.groupBy("payment_intent_id", "_hour").agg(F.max("_t").alias("_last_t"))
-    before = last_of_hour.select(
-        "payment_intent_id", "_hour", F.lag("_last_t").over(by_intent).alias("_prev_hour_t")
-    )
-    prev_t = F.coalesce(F.lag("_t").over(by_hour), F.col("_prev_hour_t"))
-    is_start = prev_t.isNull() | (F.col("_t") - prev_t > F.lit(gap_minutes * 60_000_000))
-    flagged = keyed.join(before, ["payment_intent_id", "_hour"]).withColumn(
-        "_start_t", F.when(is_start, F.col("_t"))
-    )
-
-    hour_starts = flagged.groupBy("payment_intent_id", "_hour").agg(F.max("_start_t").alias("_hour_start"))
-    carried = hour_starts.select(
-        "payment_intent_id", "_hour", F.max("_hour_start").over(earlier_hours).alias("_carry_t")
+    gap = gap_minutes * 60_000_000
+    micros = F.unix_micros("created")
+    slots = (
+        charges.where("payment_intent_id IS NOT NULL AND created IS NOT NULL")
+        .groupBy("payment_intent_id", (micros - F.pmod(micros, F.lit(max(gap, 1)))).alias("_slot"))
+        .agg(
+            F.min("created").alias("_first"),
+            F.max(F.struct("created", "id", "status")).alias("_last"),
+            F.count(F.lit(1)).alias("_attempts"),
+            F.count_if(F.col("status") == "failed").alias("_failed"),
+        )
+        .select("payment_intent_id", "_first", F.col("_last.created").alias("_end"), F.col("_last.status").alias("_status"), "_attempts", "_failed")
     )
-    running = F.max("_start_t").over(by_hour.rowsBetween(Window.unboundedPreceding, 0))
-    placed = flagged.join(carried, ["payment_intent_id", "_hour"]).withColumn(
-        "_session_t", F.coalesce(running, F.col("_carry_t"))
+    in_order = Window.partitionBy("payment_intent_id").orderBy("_first")
+    quiet = F.unix_micros("_first") - F.unix_micros(F.lag("_end").over(in_order))
+    started = slots.withColumn("_start", F.when(quiet.isNull() | (quiet > gap), F.col("_first")))
+    placed = started.withColumn("session_start", F.max("_start").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return placed.groupBy("payment_intent_id", "session_start").agg(
+        F.max("_end").alias("session_end"),
+        F.sum("_attempts").alias("attempts"),
+        F.sum("_failed").alias("failed_attempts"),
+        F.max_by("_status", "_end").alias("last_status"),
     )
-    return placed.groupBy("payment_intent_id", "_session_t").agg(
-        F.min("created").alias("session_start"),
-        F.max("created").alias("session_end"),
-        F.count(F.lit(1)).cast("long").alias("attempts"),
-        F.count_if(F.col("status") == "failed").cast("long").alias("failed_attempts"),
-        F.max(F.struct("created", "id", "status")).getField("status").alias("last_status"),
-    ).drop("_session_t")
 
 
 def charge_retry_sessions(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Retry sessions of each intent over the current charge state kept by the upsert stream."""
     target, checkpoint = _folders(spark, "charge_upsert", source)
     _drain(start_upsert_stream(spark, source, "charge", target, checkpoint, None, max_files_per_trigger))
-    return retry_sessions(current_from_stream(spark, target, "charge"))
+    return retry_sessions(current_from_stream(spark, target, "charge", ["id", "payment_intent_id", "status", "created", "synced_at"]))
 
 
 # --- status changes ----------------------------------------------------------------

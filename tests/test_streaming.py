@@ -165,6 +165,41 @@ def test_retry_sessions_equal_brute_force_across_hours(spark):
     assert sum(1 for g in got if g[0] == "pi_hot") > 1
 
 
+def test_retry_sessions_of_odd_rows(spark):
+    # Made-up attempts: no time, no status, no id, a row given twice, times before 1970, and the end of a slot.
+    rows = [
+        ("ch_1", "pi_1", None, "failed"),
+        ("ch_2", "pi_1", ts("2025-01-01 00:29:59"), "failed"),
+        ("ch_2", "pi_1", ts("2025-01-01 00:29:59"), "failed"),
+        (None, "pi_1", ts("2025-01-01 00:59:59"), "succeeded"),
+        ("ch_3", "pi_1", ts("2025-01-01 00:59:59"), None),
+        ("ch_4", "pi_1", ts("2025-01-01 01:30:00"), "failed"),
+        ("ch_5", "pi_2", None, "failed"),
+        ("ch_6", "pi_3", ts("1969-12-31 23:40:00"), "failed"),
+        ("ch_7", "pi_3", ts("1970-01-01 00:10:00"), "pending"),
+        ("ch_8", "pi_3", ts("1970-01-01 00:40:01"), "succeeded"),
+    ]
+    df = spark.createDataFrame(rows, "id string, payment_intent_id string, created timestamp, status string")
+    at = lambda text: F.lit(text).cast("timestamp")
+    got = jobs.retry_sessions(df).withColumn("minutes", F.timestamp_diff("MINUTE", at("1970-01-01 00:00:00"), "session_start"))
+    assert {(r.payment_intent_id, r.minutes, r.attempts, r.failed_attempts, r.last_status) for r in got.collect()} == {
+        ("pi_1", 28_928_189, 4, 2, None), ("pi_1", 28_928_250, 1, 1, "failed"),
+        ("pi_3", -20, 2, 1, "pending"), ("pi_3", 40, 1, 0, "succeeded"),
+    }
+
+
+def test_retry_sessions_shuffle_sums_and_join_nothing(spark):
+    df = spark.createDataFrame([], "id string, payment_intent_id string, created timestamp, status string")
+    plan = jobs.retry_sessions(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "Join" not in plan
+
+
+def test_current_charges_of_a_stream_can_be_read_in_part(spark, tmp_path):
+    columns = ["id", "status", "synced_at"]
+    assert jobs.current_from_stream(spark, str(tmp_path / "nothing"), "charge", columns).columns == columns
+
+
 def test_refresh_computes_only_touched_payments(spark, tmp_path):
     # Made-up deliveries: first all tables, then one refund, then a charge that moves to another payment.
     source, states = str(tmp_path), {}

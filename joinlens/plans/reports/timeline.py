payment_timeline: order events hour by hour only for payments with very many

Symptom: payment_timeline shuffled five times what it read: 509 MB written and 540 MB read for 0.10 GB.
Evidence: 291 MB of it came after the events were gathered: every event was shuffled by payment and hour, again by currency to join the sums of earlier hours, and a third time to make these sums.
Fix: a bounded sketch finds payments with at least a thousandth of all events, and only these go hour by hour; the events of all others are shuffled once, by payment.
Effect: at 1 GB of input CPU 718 -> 650 s, shuffle 5.10 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2224 -> 2014 s, shuffle 30.60 -> 20.17 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 4.81 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 470 -> 235 MB; with hot keys, at 1 GB of input CPU 828 -> 590 s, shuffle 5.10 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -9,18 +9,58 @@ from pyspark.sql import functions as F
 
 from joinlens.checkpoints import checkpointed
 from joinlens.functions.text import normalized_code
+from joinlens.operators.sketches import heavy_hitters
+from joinlens.operators.skew import HOT_SHARE
 from joinlens.plans.reports.queries import current
 
 # Events of one instant are listed in this order.
 EVENT_KINDS = ("payment_intent", "charge", "balance_transaction", "refund", "dispute")
+ORDER = ("created", "place", "id")
 
 
-def payment_timeline(spark: SparkSession, source: str) -> DataFrame:
+def placed(history: DataFrame) -> DataFrame:
+    """Events with ``event_number`` and ``running_net``, each payment's put in order by one task.
+
+    As in :func:`placed_by_hour`, events without a time or currency take a place but are left out, and
+    the sum is null until its hour has a known net.
+    """
+    so_far = Window.partitionBy("intent", "money").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    last_known = F.max(F.when(F.col("net").isNotNull(), F.col("hour"))).over(so_far)
+    return history.withColumns({
+        "event_number": F.row_number().over(Window.partitionBy("intent").orderBy(*ORDER)).cast("long"),
+        "running_net": F.when(last_known == F.col("hour"), F.sum("net").over(so_far)),
+    }).where("intent IS NOT NULL AND hour IS NOT NULL AND money IS NOT NULL")
+
+
+def placed_by_hour(history: DataFrame) -> DataFrame:
+    """Events with ``event_number`` and ``running_net``, each payment's spread over many tasks.
+
+    Places and sums are taken within each hour and moved on by those of earlier hours.
+    """
+    hours = history.groupBy("intent", "hour", "money").agg(F.count("*").alias("n"), F.sum("net").alias("hour_net"))
+    earlier = lambda *keys: Window.partitionBy(*keys).orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(
+        "intent", "hour", "money",
+        F.coalesce(F.sum("n").over(earlier("intent")), F.lit(0)).alias("events_before"),
+        F.coalesce(F.sum("hour_net").over(earlier("intent", "money")), F.lit(0)).alias("net_before"),
+    )
+    inside = history.withColumns({
+        "number": F.row_number().over(Window.partitionBy("intent", "hour").orderBy(*ORDER)),
+        "hour_net": F.sum("net").over(Window.partitionBy("intent", "hour", "money").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)),
+    })
+    return inside.join(hours, ["intent", "hour", "money"]).select(
+        *history.columns,
+        (F.col("events_before") + F.col("number")).alias("event_number"),
+        (F.col("net_before") + F.col("hour_net")).alias("running_net"),
+    )
+
+
+def payment_timeline(spark: SparkSession, source: str, hot_share: float = HOT_SHARE) -> DataFrame:
     """Every current row that belongs to a payment, numbered in order of time, with the money so far.
 
-    ``running_net`` adds up the ledger's net in the currency of the event.  Places and sums are
-    taken within each hour and moved on by those of earlier hours, so a payment with very many
-    events is spread over many tasks.
+    ``running_net`` adds up the ledger's net in the currency of the event.  Only payments with at least
+    ``hot_share`` of all events are worked out hour by hour: few can have so many, and for the
+    others one shuffle of their events is enough.
     """
     fields = ["created", "status", "amount", "currency"]
     charges = checkpointed(current(spark, source, "charge", [*fields, "payment_intent_id"]).withColumnRenamed("payment_intent_id", "intent"))
@@ -43,26 +83,16 @@ def payment_timeline(spark: SparkSession, source: str) -> DataFrame:
         parts.append(events[kind].select("intent", F.lit(place).alias("place"), "id", "created", "status", "amount", normalized_code("currency").alias("money"), net.alias("net")))
     history = checkpointed(reduce(DataFrame.union, parts).withColumn("hour", F.floor(F.unix_seconds("created") / 3600)))
 
-    hours = history.groupBy("intent", "hour", "money").agg(F.count("*").alias("n"), F.sum("net").alias("hour_net"))
-    earlier = lambda *keys: Window.partitionBy(*keys).orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
-    hours = hours.select(
-        "intent", "hour", "money",
-        F.coalesce(F.sum("n").over(earlier("intent")), F.lit(0)).alias("events_before"),
-        F.coalesce(F.sum("hour_net").over(earlier("intent", "money")), F.lit(0)).alias("net_before"),
-    )
-    order = ("created", "place", "id")
-    inside = history.withColumns({
-        "number": F.row_number().over(Window.partitionBy("intent", "hour").orderBy(*order)),
-        "hour_net": F.sum("net").over(Window.partitionBy("intent", "hour", "money").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)),
-    })
+    hot = F.broadcast(heavy_hitters(history, "intent", hot_share).select(F.col("key").alias("intent")))
+    events = placed(history.join(hot, "intent", "left_anti")).unionByName(placed_by_hour(history.join(hot, "intent", "left_semi")))
     kinds = F.array(*(F.lit(k) for k in EVENT_KINDS))
-    return inside.join(hours, ["intent", "hour", "money"]).select(
+    return events.select(
         F.col("intent").alias("payment_intent_id"),
-        (F.col("events_before") + F.col("number")).alias("event_number"),
+        "event_number",
         kinds[F.col("place")].alias("event_kind"),
         F.col("id").alias("event_id"),
         F.col("created").alias("event_time"),
         "status",
         "amount",
-        (F.col("net_before") + F.col("hour_net")).alias("running_net"),
+        "running_net",
     )

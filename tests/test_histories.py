@@ -9,11 +9,11 @@ from joinlens.plans.audit.discovery import join_key_discovery
 from joinlens.plans.common import sql_text
 from joinlens.plans.overview.coverage import overview_coverage
 from joinlens.plans.overview.queries import build_payment_overview
-from joinlens.plans.reports.timeline import payment_timeline
+from joinlens.plans.reports.timeline import payment_timeline, placed, placed_by_hour
 from joinlens.sources.catalog import publish_catalog_tables
 from joinlens.sources.schemas import PAYMENT_TABLES
 from joinlens.sources.tables import read_table
-from tests.fixtures import GOLDEN, write_tables
+from tests.fixtures import GOLDEN, ts, write_tables
 from tests.oracle import assert_same_rows
 
 
@@ -32,6 +32,33 @@ def test_timeline_matches_sql(spark, request, tables):
     assert_same_rows(payment_timeline(spark, folder), duck, sql_text("joinlens.plans.reports", "payment_timeline"))
 
 
+@pytest.mark.parametrize("hot_share", [1e-9, 2])
+def test_timeline_is_the_same_with_all_payments_cut_by_hour_or_none(spark, odd, duck_odd, hot_share):
+    assert_same_rows(payment_timeline(spark, odd, hot_share), duck_odd, sql_text("joinlens.plans.reports", "payment_timeline"))
+
+
+def made_up_history(spark):
+    rows = [("pi_1", i % 5, f"e{i:02d}", ts(f"2025-01-01 0{i // 6}:{i % 6}0:00"), ["eur", "usd", None][i % 7 % 3], None if i % 4 == 0 else i) for i in range(36)]
+    rows += [("pi_1", 2, "no time", None, "eur", 1000), ("pi_2", 2, "net unknown", ts("2025-01-01"), "eur", None), ("pi_2", 2, "net", ts("2025-01-01 00:00:01"), "eur", 5), (None, 0, "no payment", ts("2025-01-01"), "eur", 0)]
+    rows += [("pi_2", 2, "unknown later", ts("2025-01-02"), "eur", None)]
+    history = spark.createDataFrame(rows, "intent string, place int, id string, created timestamp, money string, net long")
+    return history.withColumn("hour", F.floor(F.unix_seconds("created") / 3600))
+
+
+def test_odd_events_take_the_same_places_in_one_task_and_by_hour(spark):
+    history = made_up_history(spark)
+    whole, by_hour = ({r.id: (r.intent, r.event_number, r.running_net) for r in way(history).collect()} for way in (placed, placed_by_hour))
+    assert whole == by_hour
+    assert whole["net unknown"] == ("pi_2", 1, None) and whole["net"] == ("pi_2", 2, 5) and whole["unknown later"] == ("pi_2", 3, None)
+    assert whole["e00"][1] == 2, "an event without a time comes first"
+    assert not {"no time", "no payment"} & set(whole)
+
+
+def test_events_of_ordinary_payments_are_shuffled_once(spark):
+    plan = placed(made_up_history(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_fates_of_charges(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path), GOLDEN)
     got = {(r.table_name, r.fate): r.row_count for r in overview_coverage(spark, folder).groupBy("table_name", "fate").agg(F.sum("row_count").alias("row_count")).collect()}

@@ -14,17 +14,20 @@ from joinlens.sources.tables import read_payment_tables
 def join_key_discovery(spark: SparkSession, source: str) -> DataFrame:
     """Per ordered pair of text columns of two tables that share a value: overlap and size of the join.
 
-    Rows are first counted per column and value, so a frequent value costs one row per task.
-    A value then meets only the columns that hold it, of which there are a few dozen at most,
-    and never other rows.  Each column is also paired with itself, which counts its distinct values.
+    Each table first counts how many rows of each column hold a value, so a frequent value costs one row
+    per task.  These counts are dealt out by value alone and stay where they are when the tables are
+    put together: no value is shuffled twice.  A value then meets only the columns that hold it, of which there are
+    a few dozen at most, and never other rows.  Each column is also paired with itself, which counts its distinct values.
     """
     counts = []
     for name, rows in read_payment_tables(spark, source).items():
         texts = [c for c, kind in rows.dtypes if kind == "string"]
         values = rows.select(*texts).unpivot([], texts, "column", "value").where("value IS NOT NULL")
-        counts.append(values.select(F.lit(name).alias("table"), "column", "value").groupBy("table", "column", "value").agg(F.count("*").alias("n")))
-    holders = reduce(DataFrame.union, counts).groupBy("value").agg(F.collect_list(F.struct("table", "column", "n")).alias("held"))
-    pairs = holders.select("held", F.explode("held").alias("a")).select("a", F.explode("held").alias("b"))
+        counted = values.groupBy("value").agg(*(F.count_if(F.col("column") == c).alias(f"rows_{c}") for c in texts))
+        columns = F.array(*(F.struct(F.lit(name).alias("table"), F.lit(c).alias("column"), F.col(f"rows_{c}").alias("n")) for c in texts))
+        counts.append(counted.select("value", F.explode(columns).alias("a")).where("a.n > 0"))
+    holders = F.collect_list("a").over(Window.partitionBy("value"))
+    pairs = reduce(DataFrame.union, counts).select("a", holders.alias("held")).select("a", F.explode("held").alias("b"))
     overlap = pairs.groupBy(
         F.col("a.table").alias("from_table"), F.col("a.column").alias("from_column"),
         F.col("b.table").alias("to_table"), F.col("b.column").alias("to_column"),
